@@ -1,0 +1,57 @@
+"""Versioned stored tables for upserts without a table format.
+
+Each commit writes a complete new version folder (``v00000001`` ...) and then
+a small pointer file naming it. Readers follow the pointer, so a job that
+stops half way leaves the previous version current, and running it again
+produces the same table. Older versions stay in place for time travel and
+are never removed by the library.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..session import list_dirs, path_exists, read_marker, write_marker
+
+POINTER = "_CURRENT"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _versions(self) -> list[str]:
+        return [d for d in list_dirs(self.spark, self.path) if d.startswith("v")]
+
+    def current_version(self) -> str | None:
+        pointer = f"{self.path}/{POINTER}"
+        if not path_exists(self.spark, pointer):
+            return None
+        text = read_marker(self.spark, pointer).strip()
+        return text or None
+
+    def exists(self) -> bool:
+        return self.current_version() is not None
+
+    def read(self) -> DataFrame | None:
+        version = self.current_version()
+        if version is None:
+            return None
+        return self.spark.read.parquet(f"{self.path}/{version}")
+
+    def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as a new version and make it current.
+
+        ``version`` pins the folder name (streaming jobs pass their batch id so
+        a replayed batch rewrites the same folder); otherwise the next free
+        number is used.
+        """
+        if version is None:
+            taken = [int(v[1:]) for v in self._versions() if v[1:].isdigit()]
+            version = (max(taken) + 1) if taken else 1
+        name = f"v{version:08d}"
+        target = f"{self.path}/{name}"
+        df.write.mode("overwrite").parquet(target)
+        write_marker(self.spark, f"{self.path}/{POINTER}", name)
+        return self.spark.read.parquet(target)
