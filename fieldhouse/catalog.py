@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import drives, features, ingest, quality, seasons
+from .plans import drives, features, ingest, modeling, quality, seasons
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -52,4 +52,24 @@ JOBS: dict[str, Job] = {
     "approx_talent_quantiles_by_season": seasons.approx_talent_quantiles_by_season,
     "advanced_metric_season_averages": seasons.advanced_metric_season_averages,
     "scoring_rate_vs_win_ratio": seasons.scoring_rate_vs_win_ratio,
+    "model_input_history": modeling.model_input_history,
+    "holdout_rows": modeling.holdout_rows,
+    "train_test_assignment": modeling.train_test_assignment,
+    "standardize_features": modeling.standardize_features,
+    "fit_linear_regression": modeling.fit_linear_regression,
+    "fit_lasso": modeling.fit_lasso,
+    "fit_elastic_net": modeling.fit_elastic_net,
+    "fit_random_forest": modeling.fit_random_forest,
+    "fit_gradient_boosting": modeling.fit_gradient_boosting,
+    "fit_linear_svr": modeling.fit_linear_svr,
+    "fit_deep_boosted_trees": modeling.fit_deep_boosted_trees,
+    "fit_mlp": modeling.fit_mlp,
+    "model_leaderboard": modeling.model_leaderboard,
+    "best_model_choice": modeling.best_model_choice,
+    "holdout_metrics": modeling.holdout_metrics,
+    "actual_vs_predicted": modeling.actual_vs_predicted,
+    "win_ratio_baseline_predictions": modeling.win_ratio_baseline_predictions,
+    "win_ratio_best_predictions": modeling.win_ratio_best_predictions,
+    "predict_with_named_model": modeling.predict_with_named_model,
+    "feature_correlations_with_win_ratio": modeling.feature_correlations_with_win_ratio,
 }
