@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from .plans import drives, features, ingest, modeling, quality, seasons
+from .streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -72,4 +73,9 @@ JOBS: dict[str, Job] = {
     "win_ratio_best_predictions": modeling.win_ratio_best_predictions,
     "predict_with_named_model": modeling.predict_with_named_model,
     "feature_correlations_with_win_ratio": modeling.feature_correlations_with_win_ratio,
+    "stream_drive_ingest": streaming.stream_drive_ingest,
+    "stream_latest_drives": streaming.stream_latest_drives,
+    "stream_drive_totals_by_team_season": streaming.stream_drive_totals_by_team_season,
+    "stream_feed_failures": streaming.stream_feed_failures,
+    "stream_current_responses": streaming.stream_current_responses,
 }

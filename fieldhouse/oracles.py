@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_DIRS = (Path(__file__).parent / "plans", Path(__file__).parent / "learning")
+SQL_DIRS = (Path(__file__).parent / "plans", Path(__file__).parent / "streaming")
 
 
 def all_sql() -> dict[str, str]:
