@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import drives, features, ingest, modeling, quality, seasons
+from .plans import drives, features, ingest, modeling, quality, refresh, seasons
 from .streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "ingest_recruiting": ingest.ingest_recruiting,
     "ingest_season_stats": ingest.ingest_season_stats,
     "ingest_advanced_stats": ingest.ingest_advanced_stats,
+    "refresh_all_feeds": refresh.refresh_all_feeds,
     "season_stats_pivot": features.season_stats_pivot,
     "composite_team_season_basic": features.composite_team_season_basic,
     "composite_team_season_extended": features.composite_team_season_extended,

@@ -56,3 +56,10 @@ def evaluate(scored: DataFrame, label: str, prediction: str) -> DataFrame:
         F.var_pop(label).alias("_var"),
     )
     return agg.select("rows", "mse", r2_expr(F.col("rows"), F.col("mse"), F.col("_var")).alias("r2"))
+
+
+def choose_best(leaderboard: DataFrame) -> DataFrame:
+    """The row with the largest defined R2 (NULL and NaN ignored); the
+    smallest position wins a tie."""
+    defined = leaderboard.where(F.col("r2").isNotNull() & ~F.isnan("r2"))
+    return defined.orderBy(F.desc("r2"), F.asc("position")).limit(1)

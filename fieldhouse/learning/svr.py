@@ -1,15 +1,22 @@
-"""Linear support vector regression as distributed Newton steps.
+"""Linear support vector regression, solved exactly with Spark passes.
 
 Minimises ``0.5*|w|^2 + C * sum(max(0, |y - w.x - b| - epsilon))``.
 
-The epsilon-insensitive loss is piecewise linear, so it is replaced by a
-smoothed version whose kink is rounded over a width ``delta`` (quadratic
-for ``0 < |r| - epsilon < delta``). Each Newton step needs the smoothed
-objective, gradient and Hessian over all rows: one Spark pass that sums
-per-partition NumPy results. ``delta`` shrinks geometrically, each stage
-warm-started from the last, until the smoothed optimum is within
-``sqrt(C * n * delta)`` of the exact one in ``w`` (the objective gap is at
-most ``C * n * delta / 2`` and the problem is 1-strongly convex in ``w``).
+1. Warm start: the epsilon-insensitive loss is rounded over a width
+   ``delta`` (quadratic for ``0 < |r| - epsilon < delta``) and minimised by
+   damped Newton steps for a few shrinking ``delta``. Each step is one Spark
+   pass that returns, for a handful of candidate points (several damping
+   levels and step lengths), the smoothed objective, gradient and Hessian
+   summed over all rows; the best candidate is kept.
+2. Working set: rows far from the tube edge keep their side at the optimum,
+   so they only add a fixed linear term to the objective. One JVM-side pass
+   sums that term and counts each side; the rows within ``band`` of the edge
+   (size-checked before they are fetched) form a small problem that is
+   solved exactly on the driver (smoothing, then the KKT linear system of
+   the rows on the edge). The next pass verifies that no other row changed
+   side; if so the point is the exact optimum.
+3. If the working set does not settle, smoothing continues to
+   ``delta_end`` with the same Newton passes.
 """
 
 from __future__ import annotations
@@ -17,11 +24,15 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, functions as F
 
+from .data import LABEL, SCALED
 from .linear import LinearModel
 from .partials import batch_sums
 
+DAMPING = (0.0, 1e-6, 1e-3, 1.0, 1e3, 1e6)
+STEPS = (1.0, 0.3)
+
 
 def smoothed_terms(x: np.ndarray, y: np.ndarray, w: np.ndarray, b: float, eps: float, delta: float):
     r = y - x @ w - b
@@ -33,76 +44,184 @@ def smoothed_terms(x: np.ndarray, y: np.ndarray, w: np.ndarray, b: float, eps: f
     return r, loss, slope, quad
 
 
+def smoothed_stats(x, y, w, b, c, eps, delta):
+    """Data part of the smoothed objective, gradient and Hessian at (w, b)."""
+    r, loss, slope, quad = smoothed_terms(x, y, w, b, eps, delta)
+    xt = np.hstack([x, np.ones((len(y), 1))])
+    grad = -c * (xt.T @ (slope * np.sign(r)))
+    xq = xt[quad]
+    return c * loss.sum(), grad, (c / delta) * (xq.T @ xq)
+
+
+def damped_candidates(w, b, grad, hess):
+    p1 = len(grad)
+    scale = max(1.0, float(np.abs(np.diag(hess)).max()))
+    points = []
+    for mu in DAMPING:
+        d = -np.linalg.solve(hess + (mu * scale + 1e-14 * scale) * np.eye(p1), grad)
+        for t in STEPS:
+            points.append((w + t * d[:-1], b + t * d[-1]))
+    return points
+
+
+def newton_stage(evaluate, w, b, delta, max_iter):
+    """Damped Newton on the smoothed objective; ``evaluate(points, delta)``
+    returns (objective, gradient, Hessian) of the full objective per point."""
+    f0, grad, hess = evaluate([(w, b)], delta)[0]
+    for _ in range(max_iter):
+        points = damped_candidates(w, b, grad, hess)
+        results = evaluate(points, delta)
+        k = int(np.argmin([r[0] for r in results]))
+        if not results[k][0] < f0 - 1e-15 * max(1.0, abs(f0)):
+            break
+        (w, b), (f0, grad, hess) = points[k], results[k]
+    return w, b
+
+
+def edge_solve(x, y, w, b, offset, c, eps, delta, p):
+    """Exact optimum of ``0.5|w|^2 - offset.(w, b) + C*sum loss`` over the
+    given rows when the rows in the smoothing zone lie on the tube edge at
+    the optimum; returns None when that guess fails its checks."""
+    n = len(y)
+    r = y - x @ w - b
+    u = np.abs(r) - eps
+    s = np.sign(r)
+    edge = (u > 0) & (u < delta)
+    outside = u >= delta
+    xt = np.hstack([x, np.ones((n, 1))])
+    fixed = offset + c * (xt[outside].T @ s[outside])
+    k = int(edge.sum())
+    m = np.zeros((p + 1 + k, p + 1 + k))
+    rhs = np.zeros(p + 1 + k)
+    m[:p, :p] = np.eye(p)
+    m[:p, p + 1:] = -x[edge].T
+    rhs[:p] = fixed[:p]
+    m[p, p + 1:] = -1.0
+    rhs[p] = fixed[p]
+    m[p + 1:, :p] = x[edge]
+    m[p + 1:, p] = 1.0
+    rhs[p + 1:] = y[edge] - s[edge] * eps
+    sol = np.linalg.lstsq(m, rhs, rcond=None)[0]
+    w2, b2, beta = sol[:p], sol[p], sol[p + 1:]
+    r2 = y - x @ w2 - b2
+    u2 = np.abs(r2) - eps
+    tol = 1e-10
+    inside = ~edge & ~outside
+    ok = (np.all(u2[outside] >= -tol) and np.all(np.sign(r2[outside]) == s[outside])
+          and np.all(u2[inside] <= tol)
+          and np.all(beta * s[edge] >= -tol) and np.all(beta * s[edge] <= c + tol))
+    return (w2, b2) if ok else None
+
+
+def local_exact(x, y, offset, c, eps, p, w0, b0, delta_end=1e-12):
+    """Solve the small working-set problem on the driver."""
+    n = len(y)
+    reg = np.append(np.ones(p), 0.0)
+
+    def evaluate(points, delta):
+        out = []
+        for w, b in points:
+            f, g, h = smoothed_stats(x, y, w, b, c, eps, delta) if n else (0.0, np.zeros(p + 1), np.zeros((p + 1, p + 1)))
+            theta = np.append(w, b)
+            out.append((f + 0.5 * w @ w - offset @ theta, g + reg * np.append(w, 0.0) - offset, h + np.diag(reg)))
+        return out
+
+    w, b, delta = w0, b0, 1.0
+    while True:
+        w, b = newton_stage(evaluate, w, b, delta, 500)
+        exact = edge_solve(x, y, w, b, offset, c, eps, delta, p) if n else None
+        if exact is not None:
+            return exact
+        if delta <= delta_end:
+            return w, b
+        delta = max(delta * 0.1, delta_end)
+
+
+def residual(w: np.ndarray, b: float, x_col: str = SCALED) -> Column:
+    wl = F.array(*[F.lit(float(v)) for v in w])
+    dot = F.aggregate(F.zip_with(x_col, wl, lambda a, v: a * v), F.lit(0.0), lambda acc, v: acc + v)
+    return F.col(LABEL) - dot - F.lit(float(b))
+
+
 @dataclass
 class LinearSVR:
     C: float = 1.0
     epsilon: float = 0.1
-    delta_start: float = 1.0
-    delta_end: float = 1e-12
-    delta_factor: float = 0.001
-    max_newton: int = 40
+    warm_deltas: tuple[float, ...] = (1.0, 0.1, 0.01)
+    band: float = 0.1
+    max_band_rows: int = 200_000
+    max_rounds: int = 10
+    delta_end: float = 1e-10
     name: str = "Support Vector Machine (SVM) Regressor"
 
-    def _pass(self, train: DataFrame, width: int, w: np.ndarray, b: float, delta: float,
-              direction: np.ndarray | None, steps: list[float]) -> np.ndarray:
-        """Objective at each trial step along ``direction`` plus gradient and
-        Hessian (data terms) at the first trial point."""
+    def _evaluator(self, train: DataFrame, width: int):
         p1 = width + 1
         c, eps = self.C, self.epsilon
-        size = len(steps) + p1 + p1 * p1
-
-        def fn(x, y):
-            out = np.zeros(size)
-            for k, t in enumerate(steps):
-                wt, bt = (w, b) if direction is None else (w + t * direction[:-1], b + t * direction[-1])
-                r, loss, slope, quad = smoothed_terms(x, y, wt, bt, eps, delta)
-                out[k] = c * loss.sum()
-                if k == 0:
-                    s = slope * np.sign(r)
-                    xt = np.hstack([x, np.ones((len(y), 1))])
-                    out[len(steps):len(steps) + p1] = -c * (xt.T @ s)
-                    xq = xt[quad]
-                    out[len(steps) + p1:] = (c / delta) * (xq.T @ xq).ravel()
-            return out
-
-        return batch_sums(train, width, size, fn)
+        reg = np.append(np.ones(width), 0.0)
+
+        def evaluate(points, delta):
+            size = len(points) * (1 + p1 + p1 * p1)
+
+            def fn(x, y):
+                out = []
+                for w, b in points:
+                    f, g, h = smoothed_stats(x, y, w, b, c, eps, delta)
+                    out.append(np.concatenate([[f], g, h.ravel()]))
+                return np.concatenate(out)
+
+            sums = batch_sums(train, width, size, fn).reshape(len(points), -1)
+            results = []
+            for (w, b), v in zip(points, sums):
+                results.append((v[0] + 0.5 * w @ w, v[1:1 + p1] + reg * np.append(w, 0.0),
+                                v[1 + p1:].reshape(p1, p1) + np.diag(reg)))
+            return results
+
+        return evaluate
+
+    def _sides(self, train: DataFrame, width: int, w, b, band: float):
+        """Fixed linear term of rows outside the band, side counts, and the
+        number of rows inside the band (one JVM-side aggregation)."""
+        r = residual(w, b)
+        u = F.abs(r) - F.lit(self.epsilon)
+        far_out = u >= band
+        sign = F.signum(r)
+        terms = [F.sum(F.when(far_out, sign * F.col(SCALED)[i])).alias(f"s{i}") for i in range(width)]
+        row = train.agg(*terms,
+                        F.sum(F.when(far_out, sign)).alias("sb"),
+                        F.count(F.when(far_out, 1)).alias("n_out"),
+                        F.count(F.when(u <= -band, 1)).alias("n_in"),
+                        F.count(F.when(F.abs(u) < band, 1)).alias("n_band")).first()
+        offset = self.C * np.array([row[f"s{i}"] or 0.0 for i in range(width)] + [row["sb"] or 0.0])
+        return offset, (row["n_out"], row["n_in"]), row["n_band"]
+
+    def _band_rows(self, train: DataFrame, width: int, w, b, band: float):
+        u = F.abs(residual(w, b)) - F.lit(self.epsilon)
+        rows = train.where(F.abs(u) < band).select(SCALED, LABEL).collect()
+        x = np.array([r[0] for r in rows], dtype=float).reshape(-1, width)
+        y = np.array([r[1] for r in rows], dtype=float)
+        return x, y
 
     def fit(self, train: DataFrame, width: int, label_mean: float = 0.0) -> LinearModel:
-        p1 = width + 1
-        w = np.zeros(width)
-        b = float(label_mean)
-        reg = np.ones(p1)
-        reg[-1] = 0.0
-        delta = self.delta_start
-        steps = [1.0, 0.5, 0.25, 0.125, 0.0625, 0.03125, 0.01, 0.001]
-        while True:
-            stats = self._pass(train, width, w, b, delta, None, [0.0])
-            for _ in range(self.max_newton):
-                f0 = stats[0] + 0.5 * w @ w
-                grad = stats[1:1 + p1] + reg * np.append(w, 0.0)
-                hess = stats[1 + p1:].reshape(p1, p1) + np.diag(reg)
-                ridge = 1e-12 * max(1.0, np.abs(np.diag(hess)).max())
-                d = -np.linalg.solve(hess + ridge * np.eye(p1), grad)
-                decrease = -(grad @ d)
-                if not np.isfinite(decrease) or decrease <= 1e-14 * max(1.0, abs(f0)):
-                    break
-                trial = self._pass(train, width, w, b, delta, d, steps)
-                values = [trial[k] + 0.5 * np.sum((w + t * d[:-1]) ** 2) for k, t in enumerate(steps)]
-                chosen = None
-                for k, t in enumerate(steps):
-                    if values[k] <= f0 - 1e-4 * t * decrease:
-                        chosen = k
-                        break
-                if chosen is None:
-                    break
-                t = steps[chosen]
-                w = w + t * d[:-1]
-                b = b + t * d[-1]
-                if chosen == 0:
-                    stats = np.concatenate([[trial[0]], trial[len(steps):]])
-                else:
-                    stats = self._pass(train, width, w, b, delta, None, [0.0])
-            if delta <= self.delta_end:
+        evaluate = self._evaluator(train, width)
+        w, b = np.zeros(width), float(label_mean)
+        for delta in self.warm_deltas:
+            w, b = newton_stage(evaluate, w, b, delta, 30)
+        band = self.band
+        offset, sides, n_band = self._sides(train, width, w, b, band)
+        for _ in range(self.max_rounds):
+            while n_band > self.max_band_rows and band > 1e-6:
+                band /= 10
+                offset, sides, n_band = self._sides(train, width, w, b, band)
+            if n_band > self.max_band_rows:
                 break
-            delta = max(delta * self.delta_factor, self.delta_end)
+            x, y = self._band_rows(train, width, w, b, band)
+            w, b = local_exact(x, y, offset, self.C, self.epsilon, width, w, b)
+            new_offset, new_sides, n_band = self._sides(train, width, w, b, band)
+            if new_sides == sides and np.allclose(new_offset, offset, rtol=0, atol=1e-9):
+                return LinearModel(w, b)
+            offset, sides = new_offset, new_sides
+        delta = self.warm_deltas[-1]
+        while delta > self.delta_end:
+            delta = max(delta * 0.1, self.delta_end)
+            w, b = newton_stage(evaluate, w, b, delta, 100)
         return LinearModel(w, b)

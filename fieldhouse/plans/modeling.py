@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import config
 from ..learning import data as D
-from ..learning.candidates import by_name, candidates, evaluate, position_of
+from ..learning.candidates import by_name, candidates, choose_best, evaluate, position_of
 from ..learning.store import ModelStore, file_fingerprint
 from ..learning.svr import LinearSVR
 from ..sources.sinks import store
@@ -145,8 +145,7 @@ class ModelingRun:
         return self._keep(out)
 
     def best(self) -> DataFrame:
-        board = self.leaderboard().where(F.col("r2").isNotNull() & ~F.isnan("r2"))
-        return board.orderBy(F.desc("r2"), F.asc("position")).limit(1)
+        return choose_best(self.leaderboard())
 
     def best_name(self) -> str:
         row = self.best().first()

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ..session import checkpoint_root
+
 # Upper bound on nesting levels walked; feeds nest far less deeply.
 MAX_DEPTH = 16
 
@@ -44,13 +46,19 @@ def _explode_level(spark: SparkSession, frontier: DataFrame, keep: list[str]) ->
 def key_paths(spark: SparkSession, objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per (object, key path): ``keep`` columns, ``path`` and
     ``json_type``. ``objects`` holds one JSON object per row in VARIANT
-    column ``v``. Objects count as paths of their own; arrays are leaves."""
+    column ``v``. Objects count as paths of their own; arrays are leaves.
+
+    Each level is written to the shared checkpoint folder before the next is
+    derived from it, so walking ``d`` levels reads the parsed objects once
+    and each level once, whatever the depth.
+    """
+    checkpoint_root(spark)
     keep = list(keep)
     frontier = objects.select(*keep, F.lit("").alias("path"), "v")
     levels = []
     for _ in range(MAX_DEPTH):
         children = _explode_level(spark, frontier, keep).withColumn(
-            "json_type", json_type(F.schema_of_variant("v")))
+            "json_type", json_type(F.schema_of_variant("v"))).checkpoint(eager=True)
         levels.append(children.select(*keep, "path", "json_type"))
         frontier = children.where(F.col("json_type") == "object").select(*keep, "path", "v")
         if frontier.isEmpty():
