@@ -44,6 +44,14 @@ class ModelStore:
         self.spark = spark
         self.root = f"{storage_root(spark)}/models/{hashlib.sha1(run_key.encode()).hexdigest()[:20]}"
 
+    def dataset(self, name: str, build):
+        """A DataFrame stored under this run's key: read it if a complete copy
+        exists, else build, write and read it."""
+        path = f"{self.root}/data/{name}"
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            build().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _slot(self, estimator) -> str:
         key = hashlib.sha1(repr(estimator).encode()).hexdigest()[:16]
         return f"{self.root}/{key}"

@@ -41,8 +41,18 @@ class TreeModel:
         return cls(loader.load(path))
 
 
+# Tree learners aggregate split statistics per partition; a few hundred
+# rows per task keeps every core busy on small inputs without creating
+# tiny tasks on large ones.
+MIN_ROWS_PER_TASK = 500
+
+
 def _vectors(train: DataFrame) -> DataFrame:
-    return train.select(array_to_vector(SCALED).alias(VECTOR), LABEL)
+    """Training vectors spread over enough partitions to use the cores."""
+    rows = train.count()
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1, min(cores, rows // MIN_ROWS_PER_TASK))
+    return train.select(array_to_vector(SCALED).alias(VECTOR), LABEL).repartition(tasks).persist()
 
 
 @dataclass
@@ -56,8 +66,13 @@ class RandomForest:
     def fit(self, train: DataFrame, width: int) -> TreeModel:
         est = RandomForestRegressor(
             featuresCol=VECTOR, labelCol=LABEL, numTrees=self.trees, maxDepth=self.max_depth,
-            featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=self.seed)
-        return TreeModel(est.fit(_vectors(train)))
+            featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=self.seed,
+            maxMemoryInMB=2048, cacheNodeIds=True)
+        data = _vectors(train)
+        try:
+            return TreeModel(est.fit(data))
+        finally:
+            data.unpersist()
 
 
 @dataclass
@@ -74,7 +89,11 @@ class GradientBoosting:
         est = GBTRegressor(
             featuresCol=VECTOR, labelCol=LABEL, maxIter=self.trees, maxDepth=self.depth,
             stepSize=self.rate, seed=self.seed, maxBins=self.bins, lossType="squared")
-        return TreeModel(est.fit(_vectors(train)))
+        data = _vectors(train)
+        try:
+            return TreeModel(est.fit(data))
+        finally:
+            data.unpersist()
 
 
 def DeepBoostedTrees(trees: int = 100, depth: int = 6, rate: float = 0.3, seed: int = 42) -> GradientBoosting:

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .. import config
 from ..functions.columns import clock_complete, clock_seconds, ratio
 from ..operators.reshape import latest_versions, share_of_group, top_k_per_group
-from ..session import table_path
-from ..sources.sinks import store, write_csv
+from ..session import source_scope, table_path
+from ..sources.sinks import store
 from ..sources.tables import read_drives
 from ..sources.versioned import VersionedTable
 from .feeds import drive_rows
@@ -58,7 +58,7 @@ def drive_latest_version(spark: SparkSession, root: str) -> DataFrame:
     latest-version rule, so rerunning (or running after a stop) converges
     to the same table.
     """
-    table = VersionedTable(spark, table_path(spark, "drives_current"))
+    table = VersionedTable(spark, table_path(spark, f"drives_current-{source_scope(root)}"))
     incoming = read_drives(spark, root).select(*DRIVE_COLUMNS)
     stored = table.read()
     merged = incoming if stored is None else incoming.unionByName(stored.select(*DRIVE_COLUMNS))

@@ -59,8 +59,11 @@ class ModelingRun:
 
     @cached_property
     def table(self) -> DataFrame:
-        """Zero-filled feature table rows with positive talent."""
-        return D.zero_filled(features(Feeds(self.spark, self.root), self.extended))
+        """Zero-filled feature table rows with positive talent, built once per
+        set of input files and kept beside the run's fitted models."""
+        kind = "extended" if self.extended else "basic"
+        return self.store.dataset(f"features_{kind}",
+                                  lambda: D.zero_filled(features(Feeds(self.spark, self.root), self.extended)))
 
     @cached_property
     def rows(self) -> DataFrame:
@@ -134,15 +137,19 @@ class ModelingRun:
         return self.predict(name, self.test_z).select(*OUTPUT_KEYS, "prediction")
 
     def leaderboard(self) -> DataFrame:
-        frames = []
-        for pos, est in enumerate(candidates(), start=1):
-            metrics = evaluate(self.test_predictions(est.name), config.LABEL, "prediction")
-            frames.append(metrics.select(F.lit(pos).cast("int").alias("position"),
-                                         F.lit(est.name).alias("model"), "mse", "r2"))
-        out = frames[0]
-        for frame in frames[1:]:
-            out = out.unionByName(frame)
-        return self._keep(out)
+        """Test MSE and R2 of every candidate, stored once per run."""
+        def build() -> DataFrame:
+            frames = []
+            for pos, est in enumerate(candidates(), start=1):
+                metrics = evaluate(self.test_predictions(est.name), config.LABEL, "prediction")
+                frames.append(metrics.select(F.lit(pos).cast("int").alias("position"),
+                                             F.lit(est.name).alias("model"), "mse", "r2"))
+            out = frames[0]
+            for frame in frames[1:]:
+                out = out.unionByName(frame)
+            return out.coalesce(1)
+
+        return self.store.dataset("leaderboard", build)
 
     def best(self) -> DataFrame:
         return choose_best(self.leaderboard())

@@ -8,6 +8,7 @@ machine-local folder is never chosen by the library.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -60,6 +61,12 @@ def storage_root(spark: SparkSession) -> str:
     return checkpoint_root(spark) + "/fieldhouse"
 
 
+def source_scope(root: str) -> str:
+    """Short stable tag of a source folder, so tables upserted from different
+    sources never merge into each other."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+
+
 def table_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/tables/{name}"
 

@@ -16,24 +16,19 @@ loses nor repeats output.
 
 from __future__ import annotations
 
-import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import config
 from ..operators.reshape import latest_versions
-from ..session import stream_state_path, table_path
+from ..session import source_scope, stream_state_path, table_path
 from ..sources import responses as R
 from ..sources.tables import table_location
 from ..sources.versioned import VersionedTable
 from ..plans.feeds import drive_rows
 
 
-def _scope(root: str) -> str:
-    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-
-
 def stream_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A landed table as a stream. A table stored as one file is matched
     exactly with a one-character glob, a folder is watched for new files."""
@@ -49,7 +44,7 @@ def _run(writer, checkpoint: str) -> None:
 
 
 def _paths(spark: SparkSession, root: str, name: str) -> tuple[str, str]:
-    scope = _scope(root)
+    scope = source_scope(root)
     return stream_state_path(spark, f"{name}-{scope}"), table_path(spark, f"{name}-{scope}")
 
 
