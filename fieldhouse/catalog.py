@@ -27,6 +27,8 @@ JOBS: dict[str, Job] = {
     "approx_distinct_offenses_by_season": drives.approx_distinct_offenses_by_season,
     "approx_elapsed_quantiles_by_season": drives.approx_elapsed_quantiles_by_season,
     "approx_frequent_offenses": drives.approx_frequent_offenses,
+    "defense_drive_summary_by_team_season": drives.defense_drive_summary_by_team_season,
+    "scoring_by_field_position": drives.scoring_by_field_position,
     "ingest_team_records": ingest.ingest_team_records,
     "ingest_talent": ingest.ingest_talent,
     "ingest_recruiting": ingest.ingest_recruiting,

@@ -186,3 +186,45 @@ def approx_frequent_offenses(spark: SparkSession, root: str, min_share: float =
     counts = drives.groupBy("offense").agg(F.count(F.lit(1)).alias("n"))
     share = (F.col("n") / F.lit(float(max(total, 1)))).alias("share")
     return counts.select("offense", share).where(F.col("share") >= min_share)
+
+
+def defense_drive_summary_by_team_season(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and defense over current drives: drives faced, scoring
+    drives allowed, the allowed scoring rate and average yards allowed."""
+    latest = latest_drives(read_drives(spark, root), ("drive_id", "season", "defense", "scoring", "yards", "fetched_at"))
+    agg = latest.groupBy("season", "defense").agg(
+        F.count(F.lit(1)).alias("drives_faced"),
+        F.count(F.when(F.col("scoring"), 1)).alias("scoring_drives_allowed"),
+        F.avg("yards").alias("avg_yards_allowed"),
+    )
+    return agg.select("season", "defense", "drives_faced", "scoring_drives_allowed",
+                      ratio(F.col("scoring_drives_allowed"), F.col("drives_faced")).alias("scoring_rate_allowed"),
+                      "avg_yards_allowed")
+
+
+# Starting field-position bands in yards from the offense's own goal line.
+FIELD_BANDS = ((1, 20, "1-20"), (21, 40, "21-40"), (41, 60, "41-60"), (61, 80, "61-80"), (81, 99, "81-99"))
+
+
+def field_band(yardline) -> F.Column:
+    band = None
+    for low, high, label in FIELD_BANDS:
+        cond = yardline.between(low, high)
+        band = F.when(cond, F.lit(label)) if band is None else band.when(cond, F.lit(label))
+    return band
+
+
+def scoring_by_field_position(spark: SparkSession, root: str) -> DataFrame:
+    """Per season and starting field-position band over current drives:
+    drives, scoring drives, scoring rate and average yards (a missing or
+    out-of-range start is its own NULL band)."""
+    latest = latest_drives(read_drives(spark, root),
+                           ("drive_id", "season", "start_yardline", "scoring", "yards", "fetched_at"))
+    banded = latest.withColumn("start_band", field_band(F.col("start_yardline")))
+    agg = banded.groupBy("season", "start_band").agg(
+        F.count(F.lit(1)).alias("drives"),
+        F.count(F.when(F.col("scoring"), 1)).alias("scoring_drives"),
+        F.avg("yards").alias("avg_yards"),
+    )
+    return agg.select("season", "start_band", "drives", "scoring_drives",
+                      ratio(F.col("scoring_drives"), F.col("drives")).alias("scoring_rate"), "avg_yards")

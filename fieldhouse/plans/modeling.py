@@ -23,6 +23,7 @@ from ..learning import data as D
 from ..learning.candidates import by_name, candidates, choose_best, evaluate, position_of
 from ..learning.store import ModelStore, file_fingerprint
 from ..learning.svr import LinearSVR
+from ..session import code_fingerprint
 from ..sources.sinks import store
 from ..sources.tables import table_location
 from .features import features
@@ -110,7 +111,8 @@ class ModelingRun:
     @cached_property
     def store(self) -> ModelStore:
         files = [table_location(self.root, f"{feed}_responses") for feed in config.RESPONSE_FEEDS]
-        key = f"{file_fingerprint(self.spark, files)}|{self.as_of_year}|{self.extended}|{D.SPLIT_SEED}"
+        key = (f"{file_fingerprint(self.spark, files)}|{self.as_of_year}|{self.extended}|{D.SPLIT_SEED}"
+               f"|{code_fingerprint()}")
         return ModelStore(self.spark, key)
 
     def fitted(self, name: str):

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -61,10 +62,27 @@ def storage_root(spark: SparkSession) -> str:
     return checkpoint_root(spark) + "/fieldhouse"
 
 
+def code_fingerprint() -> str:
+    """Hash of this package's source, so results stored by one version of the
+    code are never reused by another."""
+    global _CODE_FINGERPRINT
+    if _CODE_FINGERPRINT is None:
+        digest = hashlib.sha1()
+        package = Path(__file__).parent
+        for path in sorted(package.rglob("*.py")):
+            digest.update(str(path.relative_to(package)).encode())
+            digest.update(path.read_bytes())
+        _CODE_FINGERPRINT = digest.hexdigest()[:12]
+    return _CODE_FINGERPRINT
+
+
+_CODE_FINGERPRINT: str | None = None
+
+
 def source_scope(root: str) -> str:
-    """Short stable tag of a source folder, so tables upserted from different
-    sources never merge into each other."""
-    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    """Short stable tag of a source folder and the code version, so tables
+    upserted from different sources (or by different code) never merge."""
+    return hashlib.sha1(f"{root.rstrip('/')}|{code_fingerprint()}".encode()).hexdigest()[:12]
 
 
 def table_path(spark: SparkSession, name: str) -> str:
