@@ -64,14 +64,23 @@ def current_response_ids(responses: DataFrame) -> DataFrame:
     )
 
 
+# Largest winner list (one id per request) sent to every task; 8 bytes per
+# id, so the bound keeps the broadcast under about 40 MB.
+MAX_BROADCAST_IDS = 5_000_000
+
+
 def current_responses(responses: DataFrame) -> DataFrame:
     """The landed rows (body included) of each request's current response.
 
     Winners are found on narrow columns, then the bodies are picked with a
-    semi-join on ``response_id``; adaptive execution broadcasts the winner
-    list when its measured size is small and sort-merges it otherwise.
+    semi-join on ``response_id``. The winner list has one id per request;
+    it is counted and broadcast when within ``MAX_BROADCAST_IDS``, so bodies
+    are never shuffled, and joined by sort-merge above that bound. The
+    list is kept in memory so the size check does not measure bodies twice.
     """
-    winners = current_response_ids(responses).select("response_id")
+    winners = current_response_ids(responses).select("response_id").persist()
+    if winners.count() <= MAX_BROADCAST_IDS:
+        winners = F.broadcast(winners)
     return responses.join(winners, "response_id", "left_semi")
 
 
