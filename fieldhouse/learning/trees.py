@@ -99,3 +99,21 @@ class GradientBoosting:
 def DeepBoostedTrees(trees: int = 100, depth: int = 6, rate: float = 0.3, seed: int = 42) -> GradientBoosting:
     return GradientBoosting(trees=trees, depth=depth, rate=rate, seed=seed, bins=256,
                             name="XGBoost Regressor")
+
+
+@dataclass
+class MLlibRegressor:
+    """Any ``pyspark.ml`` regressor as a candidate: it is fitted on the
+    standardised features as a vector column and scores like the others."""
+
+    estimator: object
+    name: str
+    kind: str = "mllib"
+
+    def fit(self, train: DataFrame, width: int) -> TreeModel:
+        est = self.estimator.copy().setFeaturesCol(VECTOR).setLabelCol(LABEL)
+        data = _vectors(train)
+        try:
+            return TreeModel(est.fit(data))
+        finally:
+            data.unpersist()

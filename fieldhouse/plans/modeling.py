@@ -138,6 +138,21 @@ class ModelingRun:
     def test_predictions(self, name: str) -> DataFrame:
         return self.predict(name, self.test_z).select(*OUTPUT_KEYS, "prediction")
 
+    def compare(self, estimators: list) -> DataFrame:
+        """Test MSE and R2 of any list of estimators (each with ``name`` and
+        ``fit(train, width)``), in list order."""
+        frames = []
+        for pos, est in enumerate(estimators, start=1):
+            model = est.fit(self.train_z, self.width)
+            scored = model.predict(self.test_z, out="prediction")
+            metrics = evaluate(scored, config.LABEL, "prediction")
+            frames.append(metrics.select(F.lit(pos).cast("int").alias("position"),
+                                         F.lit(est.name).alias("model"), "mse", "r2"))
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out
+
     def leaderboard(self) -> DataFrame:
         """Test MSE and R2 of every candidate, stored once per run."""
         def build() -> DataFrame:

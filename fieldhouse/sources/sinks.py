@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import table_path
 
+# Stored-table format; a deployment with a table format installed (for
+# example Delta) sets fieldhouse.table.format to use it.
+FORMAT_CONF = "fieldhouse.table.format"
+
 # Rows per output file; keeps files large enough to read efficiently and
 # small enough to parallelise on read.
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -40,8 +44,9 @@ def store(spark: SparkSession, df: DataFrame, name: str, csv: bool = False,
     """Write ``df`` as the stored table ``name`` (and its CSV copy when asked)
     and return the stored table, read back lazily."""
     path = table_path(spark, name)
-    write_table(df, path, partition_by=partition_by)
-    stored = spark.read.parquet(path)
+    fmt = spark.conf.get(FORMAT_CONF, "parquet")
+    write_table(df, path, fmt=fmt, partition_by=partition_by)
+    stored = spark.read.format(fmt).load(path)
     if csv:
         write_csv(stored, table_path(spark, name + "_csv"))
     return stored

@@ -165,3 +165,15 @@ def test_zero_fill_and_history_split(spark):
     assert [r.year for r in D.history(rows, 2026).collect()] == [2023, 2024]
     assert D.history(rows, 2026).orderBy("year").first().WinRatio == 0.0
     assert D.holdout(rows, 2026).count() == 0
+
+
+def test_any_mllib_regressor_can_compete(spark):
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    from fieldhouse.learning.trees import MLlibRegressor
+
+    x, y = planted(n=100, p=3, seed=4)
+    df = frame(spark, x, y)
+    model = MLlibRegressor(DecisionTreeRegressor(maxDepth=3), "Decision Tree").fit(df, x.shape[1])
+    pred = predictions(model, df)
+    assert np.mean((pred - y) ** 2) < np.var(y)
