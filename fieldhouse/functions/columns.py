@@ -62,16 +62,6 @@ def as_float(col: Column) -> Column:
     return col.try_cast("float")
 
 
-def as_double(col: Column) -> Column:
-    return col.try_cast("double")
-
-
-def numeric_or_null(col: Column) -> Column:
-    """A double, with NaN turned into NULL."""
-    d = col.try_cast("double")
-    return F.when(~F.isnan(d), d)
-
-
 def fill_numeric_zero(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Set NULL and NaN to 0 in numeric columns; text columns are left alone."""
     numeric = {

@@ -93,18 +93,10 @@ def stream_state_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/streams/{name}"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh, never reused folder under the shared checkpoint root."""
-    return f"{checkpoint_root(spark)}/scratch/{purpose}-{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for the few local-filesystem checks we make."""
-    return path[5:] if path.startswith("file:") else path
 
 
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
