@@ -1,0 +1,40 @@
+"""Change logs for streamed upserts.
+
+Each micro-batch writes only its own rows into a folder named after its
+batch id (``batch=N``), partitioned as asked (for example by season).
+Writing a batch again replaces exactly that folder, so a replay after a
+stop neither loses nor repeats rows. The current table is derived at read
+time (latest version per key over the whole log), which keeps each
+micro-batch's write proportional to the batch, not to the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ..session import list_dirs, path_exists
+
+
+class ChangeLog:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def append(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/batch={batch_id}")
+
+    def committed(self) -> list[str]:
+        """Batch folders whose write finished (a stopped write is ignored
+        until its batch is replayed)."""
+        return [f"{self.path}/{d}" for d in list_dirs(self.spark, self.path)
+                if d.startswith("batch=") and path_exists(self.spark, f"{self.path}/{d}/_SUCCESS")]
+
+    def read(self) -> DataFrame | None:
+        """All committed rows, with ``batch`` and any partition columns."""
+        folders = self.committed()
+        if not folders:
+            return None
+        return self.spark.read.option("basePath", self.path).parquet(*folders)

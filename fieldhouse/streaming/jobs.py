@@ -7,11 +7,12 @@ keeps its progress in a checkpoint folder under the shared storage root
 with a processing-time trigger.
 
 Append jobs write through Spark's file sink, whose metadata log makes each
-micro-batch land exactly once. Upsert jobs merge each micro-batch into a
-versioned table whose version number is the batch id: a batch replayed
-after a stop rewrites the same version from the same inputs, and the
-merges are idempotent (latest version per key wins), so a restart neither
-loses nor repeats output.
+micro-batch land exactly once. Drive upserts log each micro-batch's rows in
+a folder named by its batch id and read the current table as the latest
+version per drive over the log, so a batch writes only its own rows; small
+derived tables (totals, current responses) are committed as versions named
+by the batch id. Either way a batch replayed after a stop rewrites the same
+folder from the same inputs, so a restart neither loses nor repeats output.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from ..operators.reshape import latest_versions
 from ..session import source_scope, stream_state_path, table_path
 from ..sources import responses as R
 from ..sources.tables import table_location
+from ..sources.changelog import ChangeLog
 from ..sources.versioned import VersionedTable
 from ..plans.feeds import drive_rows
 
@@ -89,25 +91,43 @@ def _upsert_stream(spark: SparkSession, source: DataFrame, checkpoint: str, merg
     _run(source.writeStream.foreachBatch(each_batch), checkpoint)
 
 
-def _merge_latest(table: VersionedTable, batch: DataFrame, batch_id: int, columns: tuple[str, ...]) -> DataFrame:
-    incoming = latest_versions(batch.select(*columns), "drive_id", "fetched_at", list(columns))
-    stored = table.read()
-    merged = incoming if stored is None else incoming.unionByName(stored.select(*columns))
-    return table.commit(latest_versions(merged, "drive_id", "fetched_at", list(columns)).select(*columns),
-                        version=batch_id)
+LATEST_COLUMNS = ("drive_id", "season", "offense", "yards", "drive_result", "scoring", "fetched_at")
 
 
-LATEST_COLUMNS = ("drive_id", "season", "offense", "yards", "drive_result", "scoring", "fetched_at")
+def _log_latest(log: ChangeLog, batch: DataFrame, batch_id: int, columns: tuple[str, ...]) -> DataFrame:
+    """Write the batch's latest version of each drive to the change log
+    (partitioned by season) and return those rows."""
+    incoming = latest_versions(batch.select(*columns), "drive_id", "fetched_at", list(columns)).select(*columns)
+    log.append(incoming, batch_id, partition_by=("season",))
+    return incoming
+
+
+def current_from_log(log: ChangeLog, columns: tuple[str, ...], seasons: list[int] | None = None) -> DataFrame | None:
+    """Latest version of every logged drive (optionally only in ``seasons``,
+    a literal filter that prunes the log's season folders)."""
+    logged = log.read()
+    if logged is None:
+        return None
+    if seasons is not None:
+        logged = logged.where(F.col("season").isin(seasons))
+    logged = logged.withColumn("season", F.col("season").cast("bigint"))
+    return latest_versions(logged.select(*columns), "drive_id", "fetched_at", list(columns)).select(*columns)
 
 
 def stream_latest_drives(spark: SparkSession, root: str) -> DataFrame:
-    """Keep a table holding the current version of every drive, upserted by
-    ``drive_id`` as deliveries and corrections stream in."""
+    """Keep the current version of every drive, upserted by ``drive_id`` as
+    deliveries and corrections stream in. Each micro-batch logs only its own
+    rows; the current table is the latest logged version per drive, so a
+    version arriving after a later one never replaces it."""
     checkpoint, target = _paths(spark, root, "latest_drives")
-    table = VersionedTable(spark, target)
+    log = ChangeLog(spark, target + "/log")
     _upsert_stream(spark, stream_source(spark, root, "drives"), checkpoint,
-                   lambda batch, batch_id: _merge_latest(table, batch, batch_id, LATEST_COLUMNS))
-    return table.read()
+                   lambda batch, batch_id: _log_latest(log, batch, batch_id, LATEST_COLUMNS))
+    current = current_from_log(log, LATEST_COLUMNS)
+    if current is None:
+        schema = stream_source(spark, root, "drives").select(*LATEST_COLUMNS).schema
+        return spark.createDataFrame([], schema)
+    return current
 
 
 def team_totals(latest: DataFrame) -> DataFrame:
@@ -120,25 +140,24 @@ def team_totals(latest: DataFrame) -> DataFrame:
 
 def stream_drive_totals_by_team_season(spark: SparkSession, root: str) -> DataFrame:
     """Running per-offense season totals over current drive versions; a
-    correction replaces its drive's earlier contribution."""
+    correction replaces its drive's earlier contribution.
+
+    Each micro-batch logs its drives, then recomputes totals only for the
+    seasons it touched (reading only those seasons' log folders) and
+    commits the small totals table as a new version.
+    """
     checkpoint, target = _paths(spark, root, "drive_totals")
-    latest_table = VersionedTable(spark, target + "_latest")
-    totals_table = VersionedTable(spark, target)
+    log = ChangeLog(spark, target + "/log")
+    totals_table = VersionedTable(spark, target + "/totals")
     columns = ("drive_id", "season", "offense", "yards", "scoring", "fetched_at")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        # Groups to recompute: those of the incoming versions and those of the
-        # versions they may replace (a correction can move a drive).
-        touched = batch.select("season", "offense")
-        before = latest_table.read()
-        if before is not None:
-            replaced = before.join(batch.select("drive_id"), "drive_id", "left_semi")
-            touched = touched.unionByName(replaced.select("season", "offense"))
-        touched = touched.distinct()
-        latest = _merge_latest(latest_table, batch, batch_id, columns)
-        fresh = team_totals(latest.join(touched, ["season", "offense"], "left_semi"))
+        _log_latest(log, batch, batch_id, columns)
+        # Seasons touched by the batch: at most the seasons of the feed.
+        seasons = [r[0] for r in batch.select("season").distinct().collect() if r[0] is not None]
+        fresh = team_totals(current_from_log(log, columns, seasons))
         previous = totals_table.read()
-        kept = None if previous is None else previous.join(touched, ["season", "offense"], "left_anti")
+        kept = None if previous is None else previous.where(~F.col("season").isin(seasons))
         totals_table.commit(fresh if kept is None else kept.unionByName(fresh), version=batch_id)
 
     _upsert_stream(spark, stream_source(spark, root, "drives"), checkpoint, merge)
