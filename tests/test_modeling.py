@@ -111,3 +111,37 @@ def test_nonlinear_candidates_beat_the_mean(spark, split):
         assert np.mean((pred - actual) ** 2) < baseline, job.__name__
         if job is modeling.fit_random_forest:
             assert pred.min() >= y[~t].min() - 1e-12 and pred.max() <= y[~t].max() + 1e-12
+
+
+def test_baseline_predictions_match_numpy(spark):
+    import hashlib
+    import math
+
+    from fieldhouse.config import BASIC_FEATURES
+    from fieldhouse.plans import features
+
+    folder = tables_dir(FOLDER)
+    table = features.team_season_features_basic(spark, folder).collect()
+
+    def filled(v):
+        return 0.0 if v is None or (isinstance(v, float) and math.isnan(v)) else float(v)
+
+    rows = [r for r in table if filled(r.CompositeTalent) > 0]
+    history = [r for r in rows if r.year < 2025]
+
+    def is_test(r):
+        digest = hashlib.md5(f"42:{r.year}:{r.school}".encode("utf-8")).hexdigest()
+        return int(digest[:8], 16) % 100 < 20
+
+    train = [r for r in history if not is_test(r)]
+    x = np.array([[filled(getattr(r, f)) for f in BASIC_FEATURES] for r in train])
+    y = np.array([filled(r.WinRatio) for r in train])
+    design = np.hstack([np.ones((len(y), 1)), x])
+    coef, *_ = np.linalg.lstsq(design, y, rcond=None)
+
+    stored = modeling.win_ratio_baseline_predictions(spark, folder).collect()
+    holdout = [r for r in rows if r.year == 2025]
+    assert len(stored) == len(holdout)
+    want = sorted(float(np.dot(coef, [1.0] + [filled(getattr(r, f)) for f in BASIC_FEATURES])) for r in holdout)
+    got = sorted(r.Predicted_WinRatio_priorYear for r in stored)
+    assert got == pytest.approx(want, rel=1e-4, abs=1e-6)
