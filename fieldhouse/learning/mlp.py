@@ -18,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, types as T
 
-from .data import SCALED
+from .data import LABEL, SCALED
 from .partials import partition_results
 
 PREDICTION = "prediction"
@@ -160,7 +160,9 @@ class MLPRegressor:
         size = 3 * n_params + 3
         rows = rows if rows is not None else train.count()
         tasks = max(1, -(-rows // self.rows_per_task))
-        data = train.repartition(tasks, "year", "school").persist()
+        # Round-robin spread: every task gets an even share of rows even when
+        # one key holds many of them.
+        data = train.select(SCALED, LABEL).repartition(tasks).persist()
         best, stall, epochs, curve = np.inf, 0, 0, []
         opts = dict(sizes=sizes, batch_size=self.batch_size, lr=self.learning_rate, alpha=self.alpha)
         try:

@@ -4,21 +4,29 @@ Each micro-batch writes only its own rows into a folder named after its
 batch id (``batch=N``), partitioned as asked (for example by season).
 Writing a batch again replaces exactly that folder, so a replay after a
 stop neither loses nor repeats rows. The current table is derived at read
-time (latest version per key over the whole log), which keeps each
-micro-batch's write proportional to the batch, not to the table.
+time (latest version per key), which keeps each micro-batch's write
+proportional to the batch, not to the table.
+
+Every ``compact_every`` batches the current table is written once as a
+base (``base/upto=N``); reads then combine the newest complete base with
+the batches after it, so read cost stays bounded by the table plus recent
+changes however long the stream runs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import list_dirs, path_exists
 
 
 class ChangeLog:
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_every: int = 20):
         self.spark = spark
         self.path = path.rstrip("/")
+        self.compact_every = compact_every
 
     def append(self, df: DataFrame, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
         writer = df.write.mode("overwrite")
@@ -26,15 +34,45 @@ class ChangeLog:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{self.path}/batch={batch_id}")
 
-    def committed(self) -> list[str]:
-        """Batch folders whose write finished (a stopped write is ignored
-        until its batch is replayed)."""
-        return [f"{self.path}/{d}" for d in list_dirs(self.spark, self.path)
-                if d.startswith("batch=") and path_exists(self.spark, f"{self.path}/{d}/_SUCCESS")]
+    def _complete(self, folder: str, prefix: str) -> list[int]:
+        ids = []
+        for name in list_dirs(self.spark, folder):
+            if name.startswith(prefix) and path_exists(self.spark, f"{folder}/{name}/_SUCCESS"):
+                ids.append(int(name[len(prefix):]))
+        return sorted(ids)
+
+    def _base(self) -> int | None:
+        bases = self._complete(f"{self.path}/base", "upto=")
+        return bases[-1] if bases else None
 
     def read(self) -> DataFrame | None:
-        """All committed rows, with ``batch`` and any partition columns."""
-        folders = self.committed()
-        if not folders:
+        """Rows of the newest complete base and of every committed batch
+        after it (a stopped write is ignored until its batch is replayed)."""
+        base = self._base()
+        batches = [b for b in self._complete(self.path, "batch=") if base is None or b > base]
+        frames = []
+        if base is not None:
+            frames.append(self.spark.read.parquet(f"{self.path}/base/upto={base}"))
+        if batches:
+            folders = [f"{self.path}/batch={b}" for b in batches]
+            frames.append(self.spark.read.option("basePath", self.path).parquet(*folders).drop("batch"))
+        if not frames:
             return None
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame.select(*out.columns))
+        return out
+
+    def maybe_compact(self, batch_id: int, current: Callable[[DataFrame], DataFrame],
+                      partition_by: tuple[str, ...] = ()) -> None:
+        """Write ``current(read())`` as the base up to ``batch_id`` once
+        ``compact_every`` batches have accumulated since the last base."""
+        base = self._base()
+        pending = [b for b in self._complete(self.path, "batch=") if base is None or b > base]
+        if len(pending) < self.compact_every or max(pending, default=-1) != batch_id:
+            return
+        logged = self.read()
+        writer = current(logged).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{self.path}/base/upto={batch_id}")

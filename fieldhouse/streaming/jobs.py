@@ -99,9 +99,15 @@ def _log_latest(log: ChangeLog, batch: DataFrame, batch_id: int, columns: tuple[
     (partitioned by season) and return those rows."""
     incoming = latest_versions(batch.select(*columns), "drive_id", "fetched_at", list(columns)).select(*columns)
     log.append(incoming, batch_id, partition_by=("season",))
+    log.maybe_compact(batch_id, lambda logged: _latest_of(logged, columns), partition_by=("season",))
     return incoming
 
 
+def _latest_of(logged: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    logged = logged.withColumn("season", F.col("season").cast("bigint"))
+    return latest_versions(logged.select(*columns), "drive_id", "fetched_at", list(columns)).select(*columns)
+
+
 def current_from_log(log: ChangeLog, columns: tuple[str, ...], seasons: list[int] | None = None) -> DataFrame | None:
     """Latest version of every logged drive (optionally only in ``seasons``,
     a literal filter that prunes the log's season folders)."""
@@ -110,8 +116,7 @@ def current_from_log(log: ChangeLog, columns: tuple[str, ...], seasons: list[int
         return None
     if seasons is not None:
         logged = logged.where(F.col("season").isin(seasons))
-    logged = logged.withColumn("season", F.col("season").cast("bigint"))
-    return latest_versions(logged.select(*columns), "drive_id", "fetched_at", list(columns)).select(*columns)
+    return _latest_of(logged, columns)
 
 
 def stream_latest_drives(spark: SparkSession, root: str) -> DataFrame:

@@ -26,3 +26,24 @@ def test_versioned_table_commits_and_reads_current(spark):
     assert [r.x for r in table.read().collect()] == [2]
     table.commit(spark.createDataFrame([(3,)], "x int"), version=2)
     assert [r.x for r in table.read().collect()] == [3]
+
+
+def test_change_log_compacts_and_keeps_latest(spark):
+    from pyspark.sql import functions as F
+
+    from fieldhouse.operators.reshape import latest_versions
+    from fieldhouse.sources.changelog import ChangeLog
+
+    log = ChangeLog(spark, table_path(spark, "changelog_check"), compact_every=2)
+
+    def latest(frame):
+        return latest_versions(frame.withColumn("season", F.col("season").cast("bigint")), "id", "ts")
+
+    batches = [[("a", 1, 2020, 10)], [("a", 3, 2020, 30), ("b", 1, 2021, 5)], [("a", 2, 2020, 20)]]
+    for batch_id, rows in enumerate(batches):
+        df = spark.createDataFrame(rows, "id string, ts int, season bigint, v int")
+        log.append(df, batch_id, partition_by=("season",))
+        log.maybe_compact(batch_id, latest, partition_by=("season",))
+    got = {r.id: r.v for r in latest(log.read()).collect()}
+    assert got == {"a": 30, "b": 5}
+    assert log._base() == 1
