@@ -274,18 +274,20 @@ def _prediction_table(run: ModelingRun, name: str, columns: tuple[str, ...]) ->
     return scored.select(*columns, config.PREDICTION_COLUMN)
 
 
-def win_ratio_baseline_predictions(spark: SparkSession, root: str) -> DataFrame:
+def win_ratio_baseline_predictions(spark: SparkSession, root: str,
+                                   as_of_year: int = config.DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Least squares on the basic features; holdout predictions stored with
     the holdout's basic features (and a header-less CSV copy)."""
-    run = ModelingRun(spark, root, extended=False)
+    run = ModelingRun(spark, root, as_of_year, extended=False)
     out = _prediction_table(run, "Linear Regression", config.BASIC_FEATURE_TABLE)
     return store(spark, out, config.TABLES["predictions"], csv=True)
 
 
-def win_ratio_best_predictions(spark: SparkSession, root: str) -> DataFrame:
+def win_ratio_best_predictions(spark: SparkSession, root: str,
+                               as_of_year: int = config.DEFAULT_AS_OF_YEAR) -> DataFrame:
     """The winning candidate's holdout predictions stored with the extended
     holdout features (and a header-less CSV copy)."""
-    run = ModelingRun(spark, root)
+    run = ModelingRun(spark, root, as_of_year)
     out = _prediction_table(run, run.best_name(), config.EXTENDED_FEATURE_TABLE)
     return store(spark, out, config.TABLES["predictions"], csv=True)
 

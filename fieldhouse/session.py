@@ -9,7 +9,6 @@ machine-local folder is never chosen by the library.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from pathlib import Path
 
 from pyspark.sql import SparkSession
