@@ -83,3 +83,12 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
 def share_of_group(count: Column, group: Sequence[str]) -> Column:
     """``count`` divided by the sum of ``count`` over its group."""
     return count / F.sum(count).over(Window.partitionBy(*group))
+
+
+def attach_predictions(rows: DataFrame, scores: DataFrame, keys: Sequence[str], prediction: str,
+                       fill: float = 0.0) -> DataFrame:
+    """Left-join separately stored scores onto ``rows`` by ``keys``; rows
+    without a score get ``fill``. Scores must hold one row per key (checked
+    by the caller's data contract); repeated keys would multiply rows."""
+    joined = rows.join(scores.select(*keys, prediction), list(keys), "left")
+    return joined.withColumn(prediction, F.coalesce(F.col(prediction), F.lit(fill)))

@@ -106,3 +106,12 @@ def test_normalize_text():
     assert normalize_text("  Écolé State ") == "ecole state"
     assert normalize_text("ＡＢＣ") == "abc"
     assert normalize_text(None) is None
+
+
+def test_attach_predictions_fills_missing_scores(spark):
+    from fieldhouse.operators.reshape import attach_predictions
+
+    rows = spark.createDataFrame([(2025, "a", 0.5), (2025, "b", 0.7)], "year bigint, school string, WinRatio double")
+    scores = spark.createDataFrame([(2025, "a", 0.55)], "year bigint, school string, p double")
+    got = {r.school: r.p for r in attach_predictions(rows, scores, ["year", "school"], "p").collect()}
+    assert got == {"a": 0.55, "b": 0.0}
