@@ -31,13 +31,18 @@ from ..sources.versioned import VersionedTable
 from ..plans.feeds import drive_rows
 
 
+# New files taken per micro-batch; bounds a batch's size when a large
+# backlog lands at once (availableNow still drains the whole backlog).
+FILES_PER_BATCH = 1000
+
+
 def stream_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A landed table as a stream. A table stored as one file is matched
     exactly with a one-character glob, a folder is watched for new files."""
     location = table_location(root, name)
     schema = spark.read.parquet(location).schema
     path = location if location.endswith("/") else location[:-1] + f"[{location[-1]}]"
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", FILES_PER_BATCH).parquet(path)
 
 
 def _run(writer, checkpoint: str) -> None:
