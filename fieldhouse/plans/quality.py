@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .. import config
 from ..functions.nested import normalized
 from ..sources import responses as R
-from ..sources.schema import key_paths
+from ..sources.schema import key_path_counts
 from .features import stats_wide
 from .feeds import Feeds
 
@@ -47,8 +47,7 @@ def infer_feed_schema(spark: SparkSession, root: str) -> DataFrame:
     objects = frames[0]
     for frame in frames[1:]:
         objects = objects.unionByName(frame)
-    paths = key_paths(spark, objects, keep=("feed",))
-    return paths.groupBy("feed", "path", "json_type").agg(F.count(F.lit(1)).alias("objects"))
+    return key_path_counts(spark, objects, keep=("feed",))
 
 
 def feed_keys(feeds: Feeds) -> dict[str, DataFrame]:

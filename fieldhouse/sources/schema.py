@@ -1,10 +1,9 @@
 """Schema discovery for JSON feeds.
 
 Each object is parsed once into a VARIANT; its keys are walked level by
-level with ``variant_explode``, giving one row per (object, key path) with
-the JSON type found there. Counting those rows shows which fields each feed
-really delivers, and the distinct leaf paths drive the flattening of feeds
-whose layout is not declared up front.
+level with ``variant_explode``, counting objects per key path and JSON type.
+The counts show which fields each feed really delivers, and the leaf paths
+drive the flattening of feeds whose layout is not declared up front.
 """
 
 from __future__ import annotations
@@ -43,28 +42,29 @@ def _explode_level(spark: SparkSession, frontier: DataFrame, keep: list[str]) ->
     )
 
 
-def key_paths(spark: SparkSession, objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per (object, key path): ``keep`` columns, ``path`` and
-    ``json_type``. ``objects`` holds one JSON object per row in VARIANT
-    column ``v``. Objects count as paths of their own; arrays are leaves.
+def key_path_counts(spark: SparkSession, objects: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Objects per (``keep`` columns, key path, JSON type). ``objects`` holds
+    one JSON object per row in VARIANT column ``v``. Objects count as paths
+    of their own; arrays are leaves.
 
-    Each level is written to the shared checkpoint folder before the next is
-    derived from it, so walking ``d`` levels reads the parsed objects once
-    and each level once, whatever the depth.
+    Each level is counted as soon as it is exploded (a small aggregate), and
+    only the nested objects that the next level needs are written to the
+    shared checkpoint folder, so the data is read once and each deeper
+    level is smaller than the one before.
     """
     checkpoint_root(spark)
     keep = list(keep)
     frontier = objects.select(*keep, F.lit("").alias("path"), "v")
-    levels = []
+    counts = []
     for _ in range(MAX_DEPTH):
         children = _explode_level(spark, frontier, keep).withColumn(
-            "json_type", json_type(F.schema_of_variant("v"))).checkpoint(eager=True)
-        levels.append(children.select(*keep, "path", "json_type"))
-        frontier = children.where(F.col("json_type") == "object").select(*keep, "path", "v")
+            "json_type", json_type(F.schema_of_variant("v")))
+        counts.append(children.groupBy(*keep, "path", "json_type").agg(F.count(F.lit(1)).alias("objects")))
+        frontier = children.where(F.col("json_type") == "object").select(*keep, "path", "v").checkpoint(eager=True)
         if frontier.isEmpty():
             break
-    out = levels[0]
-    for level in levels[1:]:
+    out = counts[0]
+    for level in counts[1:]:
         out = out.unionByName(level)
     return out
 
@@ -73,7 +73,7 @@ def leaf_paths(spark: SparkSession, objects: DataFrame) -> list[str]:
     """Key paths that never hold an object, sorted; only this small list of
     names reaches the driver."""
     paths = (
-        key_paths(spark, objects)
+        key_path_counts(spark, objects)
         .groupBy("path")
         .agg(F.max((F.col("json_type") == "object").cast("int")).alias("is_object"))
         .where(F.col("is_object") == 0)

@@ -22,6 +22,7 @@ DRIVE_SCHEMA = pa.schema([
 
 
 def drive(drive_id, offense, yards, scoring, fetched):
+    # A made-up drive row for the test.
     clock = [("minutes", 1), ("seconds", 2)]
     return {"drive_id": drive_id, "season": 2020, "week": 1, "game_id": 1, "drive_number": int(drive_id),
             "offense": offense, "offense_conference": None, "defense": "B", "defense_conference": None,
