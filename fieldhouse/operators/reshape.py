@@ -88,7 +88,7 @@ def share_of_group(count: Column, group: Sequence[str]) -> Column:
 def attach_predictions(rows: DataFrame, scores: DataFrame, keys: Sequence[str], prediction: str,
                        fill: float = 0.0) -> DataFrame:
     """Left-join separately stored scores onto ``rows`` by ``keys``; rows
-    without a score get ``fill``. Scores must hold one row per key (checked
-    by the caller's data contract); repeated keys would multiply rows."""
+    without a score get ``fill``. Scores should hold one row per key, since
+    repeated keys multiply rows like any left join."""
     joined = rows.join(scores.select(*keys, prediction), list(keys), "left")
     return joined.withColumn(prediction, F.coalesce(F.col(prediction), F.lit(fill)))
