@@ -47,3 +47,15 @@ def test_change_log_compacts_and_keeps_latest(spark):
     got = {r.id: r.v for r in latest(log.read()).collect()}
     assert got == {"a": 30, "b": 5}
     assert log._base() == 1
+
+
+def test_drive_upsert_rerun_gives_the_same_table(spark):
+    import os
+
+    from fieldhouse.plans.drives import drive_latest_version
+
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    first = sorted((r.drive_id, str(r.fetched_at), r.yards) for r in drive_latest_version(spark, folder).collect())
+    again = sorted((r.drive_id, str(r.fetched_at), r.yards) for r in drive_latest_version(spark, folder).collect())
+    assert first == again
+    assert len(first) == len({d for d, _, _ in first})
