@@ -51,6 +51,7 @@ JOBS: dict[str, Job] = {
     "conference_standings": seasons.conference_standings,
     "expected_vs_actual_wins": seasons.expected_vs_actual_wins,
     "home_field_advantage_by_season": seasons.home_field_advantage_by_season,
+    "conference_strength_by_season": seasons.conference_strength_by_season,
     "conference_membership_changes": seasons.conference_membership_changes,
     "talent_year_over_year": seasons.talent_year_over_year,
     "approx_talent_quantiles_by_season": seasons.approx_talent_quantiles_by_season,
