@@ -61,3 +61,19 @@ def test_ratio_is_null_safe(spark, rows):
     got = [r[0] for r in df.select(ratio(F.col("n"), F.col("d"))).collect()]
     want = [None if n is None or d is None or d == 0 else n / d for n, d in rows]
     assert got == want
+
+
+names = st.lists(st.tuples(st.integers(1990, 2030), st.text(min_size=0, max_size=12)), min_size=1, max_size=20)
+
+
+@SETTINGS
+@given(rows=names)
+def test_split_matches_md5_of_utf8_text(spark, rows):
+    import hashlib
+
+    from fieldhouse.learning.data import is_test
+
+    df = spark.createDataFrame(rows, "year bigint, school string")
+    got = [r.t for r in df.select(is_test().alias("t")).collect()]
+    want = [int(hashlib.md5(f"42:{y}:{s}".encode("utf-8")).hexdigest()[:8], 16) % 100 < 20 for y, s in rows]
+    assert got == want
