@@ -13,6 +13,8 @@ win ratio from its production, they do not forecast a future season.
 
 from __future__ import annotations
 
+import threading
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark import StorageLevel
@@ -32,6 +34,8 @@ from .feeds import Feeds
 OUTPUT_KEYS = ("year", "school", "conference", config.LABEL)
 # Used when no candidate has a defined test R2 (for example a one-row test split).
 FALLBACK_MODEL = "Linear Regression"
+# Candidate fits run side by side on this many driver threads.
+FIT_WORKERS = 4
 
 
 class ModelingRun:
@@ -46,6 +50,7 @@ class ModelingRun:
         self.names = config.EXTENDED_FEATURES if extended else config.BASIC_FEATURES
         self.width = len(self.names)
         self._models: dict[str, object] = {}
+        self._lock = threading.Lock()
         self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
@@ -117,17 +122,30 @@ class ModelingRun:
 
     def fitted(self, name: str):
         """The named candidate fitted on the training split (stored and reused)."""
-        if name not in self._models:
-            est = by_name(name)
-            model = self.store.load(est)
-            if model is None:
-                if isinstance(est, LinearSVR):
-                    model = est.fit(self.train_z, self.width, label_mean=self._label_mean())
-                else:
-                    model = est.fit(self.train_z, self.width)
-                self.store.save(est, model)
-            self._models[name] = model
-        return self._models[name]
+        with self._lock:
+            if name in self._models:
+                return self._models[name]
+        est = by_name(name)
+        model = self.store.load(est)
+        if model is None:
+            if isinstance(est, LinearSVR):
+                model = est.fit(self.train_z, self.width, label_mean=self._label_mean())
+            else:
+                model = est.fit(self.train_z, self.width)
+            self.store.save(est, model)
+        with self._lock:
+            self._models.setdefault(name, model)
+            return self._models[name]
+
+    def fit_all(self, workers: int = FIT_WORKERS) -> None:
+        """Fit every candidate, several at once: each fit is a series of
+        small Spark jobs, so running them side by side keeps the cluster
+        busy while one fit waits on its driver-side step."""
+        self.train_z  # materialise the shared inputs before the threads start
+        self.store
+        names = [est.name for est in candidates()]
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            list(pool.map(self.fitted, names))
 
     def _label_mean(self) -> float:
         return float(self.train_z.agg(F.avg(config.LABEL)).first()[0] or 0.0)
@@ -156,6 +174,7 @@ class ModelingRun:
     def leaderboard(self) -> DataFrame:
         """Test MSE and R2 of every candidate, stored once per run."""
         def build() -> DataFrame:
+            self.fit_all()
             frames = []
             for pos, est in enumerate(candidates(), start=1):
                 metrics = evaluate(self.test_predictions(est.name), config.LABEL, "prediction")
