@@ -141,8 +141,8 @@ class ModelingRun:
         """Fit every candidate, several at once: each fit is a series of
         small Spark jobs, so running them side by side keeps the cluster
         busy while one fit waits on its driver-side step."""
-        self.train_z  # materialise the shared inputs before the threads start
-        self.store
+        # Build the shared inputs once, before the threads start.
+        _ = (self.train_z, self.store)
         names = [est.name for est in candidates()]
         with ThreadPoolExecutor(max_workers=workers) as pool:
             list(pool.map(self.fitted, names))
@@ -156,34 +156,31 @@ class ModelingRun:
     def test_predictions(self, name: str) -> DataFrame:
         return self.predict(name, self.test_z).select(*OUTPUT_KEYS, "prediction")
 
-    def compare(self, estimators: list) -> DataFrame:
-        """Test MSE and R2 of any list of estimators (each with ``name`` and
-        ``fit(train, width)``), in list order."""
+    @staticmethod
+    def _board(scored: list[tuple[str, DataFrame]]) -> DataFrame:
+        """One metrics row per (name, scored test rows), numbered in order."""
         frames = []
-        for pos, est in enumerate(estimators, start=1):
-            model = est.fit(self.train_z, self.width)
-            scored = model.predict(self.test_z, out="prediction")
-            metrics = evaluate(scored, config.LABEL, "prediction")
+        for pos, (name, rows) in enumerate(scored, start=1):
+            metrics = evaluate(rows, config.LABEL, "prediction")
             frames.append(metrics.select(F.lit(pos).cast("int").alias("position"),
-                                         F.lit(est.name).alias("model"), "mse", "r2"))
+                                         F.lit(name).alias("model"), "mse", "r2"))
         out = frames[0]
         for frame in frames[1:]:
             out = out.unionByName(frame)
         return out
 
+    def compare(self, estimators: list) -> DataFrame:
+        """Test MSE and R2 of any list of estimators (each with ``name`` and
+        ``fit(train, width)``), in list order."""
+        return self._board([(est.name, est.fit(self.train_z, self.width).predict(self.test_z, out="prediction"))
+                            for est in estimators])
+
     def leaderboard(self) -> DataFrame:
         """Test MSE and R2 of every candidate, stored once per run."""
         def build() -> DataFrame:
             self.fit_all()
-            frames = []
-            for pos, est in enumerate(candidates(), start=1):
-                metrics = evaluate(self.test_predictions(est.name), config.LABEL, "prediction")
-                frames.append(metrics.select(F.lit(pos).cast("int").alias("position"),
-                                             F.lit(est.name).alias("model"), "mse", "r2"))
-            out = frames[0]
-            for frame in frames[1:]:
-                out = out.unionByName(frame)
-            return out.coalesce(1)
+            scored = [(est.name, self.test_predictions(est.name)) for est in candidates()]
+            return self._board(scored).coalesce(1)
 
         return self.store.dataset("leaderboard", build)
 
