@@ -145,3 +145,16 @@ def test_baseline_predictions_match_numpy(spark):
     want = sorted(float(np.dot(coef, [1.0] + [filled(getattr(r, f)) for f in BASIC_FEATURES])) for r in holdout)
     got = sorted(r.Predicted_WinRatio_priorYear for r in stored)
     assert got == pytest.approx(want, rel=1e-4, abs=1e-6)
+
+
+def test_compare_accepts_any_estimators(spark):
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    from fieldhouse.learning.linear import LinearRegression
+    from fieldhouse.learning.trees import MLlibRegressor
+
+    run = modeling.ModelingRun(spark, tables_dir(FOLDER))
+    board = run.compare([LinearRegression(), MLlibRegressor(DecisionTreeRegressor(maxDepth=4, seed=1), "Tree")])
+    rows = board.orderBy("position").collect()
+    assert [(r.position, r.model) for r in rows] == [(1, "Linear Regression"), (2, "Tree")]
+    assert all(np.isfinite(r.mse) for r in rows)
