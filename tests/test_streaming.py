@@ -59,3 +59,41 @@ def test_drive_streams_survive_restart_and_apply_corrections(spark):
     ingested = jobs.stream_drive_ingest(spark, root + "/")
     assert ingested.count() == 5
     assert jobs.stream_drive_ingest(spark, root + "/").count() == 5
+
+
+RESPONSE_SCHEMA = pa.schema([
+    ("response_id", pa.int64()), ("season", pa.int64()), ("request_params", pa.string()),
+    ("status", pa.int32()), ("body", pa.string()), ("fetched_at", pa.timestamp("us", tz="UTC")),
+])
+
+
+def test_response_streams_survive_restart(spark):
+    from fieldhouse.config import RESPONSE_FEEDS
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t1, t2 = datetime(2021, 1, 1), datetime(2022, 1, 1)
+    for i, feed in enumerate(RESPONSE_FEEDS):
+        folder = os.path.join(root, f"{feed}_responses.parquet")
+        os.makedirs(folder)
+        # Made-up landed responses: one usable, one failed request.
+        rows = [
+            {"response_id": 10 * i + 1, "season": 2020, "request_params": "year=2020", "status": 200,
+             "body": '[{"a":1},{"a":2}]', "fetched_at": t1},
+            {"response_id": 10 * i + 2, "season": 2020, "request_params": "year=2020&x=1", "status": 500,
+             "body": "error", "fetched_at": t1},
+        ]
+        pq.write_table(pa.Table.from_pylist(rows, schema=RESPONSE_SCHEMA), os.path.join(folder, "a.parquet"))
+
+    assert jobs.stream_feed_failures(spark, root).count() == 5
+    assert jobs.stream_feed_failures(spark, root).count() == 5
+    current = jobs.stream_current_responses(spark, root).collect()
+    assert len(current) == 5 and all(r.objects == 2 for r in current)
+
+    # A later re-fetch of the failed request lands for one feed.
+    folder = os.path.join(root, f"{RESPONSE_FEEDS[0]}_responses.parquet")
+    later = [{"response_id": 99, "season": 2020, "request_params": "year=2020&x=1", "status": 200,
+              "body": "[]", "fetched_at": t2}]
+    pq.write_table(pa.Table.from_pylist(later, schema=RESPONSE_SCHEMA), os.path.join(folder, "b.parquet"))
+    assert jobs.stream_feed_failures(spark, root).count() == 5
+    current = {(r.feed, r.request_params): r.response_id for r in jobs.stream_current_responses(spark, root).collect()}
+    assert len(current) == 6 and current[(RESPONSE_FEEDS[0], "year=2020&x=1")] == 99
