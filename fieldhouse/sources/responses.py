@@ -45,6 +45,14 @@ def classify(responses: DataFrame) -> DataFrame:
     return responses.withColumn("reason", failure_reason(F.col("status"), F.col("body")))
 
 
+def split_by_status(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Usable responses, and the rest with their season, status and reason."""
+    classified = classify(responses)
+    payloads = classified.where(F.col("reason").isNull()).drop("reason")
+    failures = classified.where(F.col("reason").isNotNull()).drop("body")
+    return payloads, failures
+
+
 def current_response_ids(responses: DataFrame) -> DataFrame:
     """One row per request that has a usable response: the current one's
     ``response_id``, ``fetched_at`` and number of objects.

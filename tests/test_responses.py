@@ -77,3 +77,11 @@ def test_empty_array_gives_no_rows_but_full_schema(spark):
     out = R.objects(R.current_responses(_responses(spark, [(1, 2020, "p", 200, "[]", t)])), FEED_OBJECT_DDL["talent"])
     assert out.count() == 0
     assert out.columns == ["year", "school", "talent"]
+
+
+def test_split_by_status(spark):
+    t = datetime(2020, 1, 1)
+    df = _responses(spark, [(1, 2020, "p", 200, "[]", t), (2, 2020, "p", 204, "[]", t), (3, 2020, "p", 401, "x", t)])
+    payloads, failed = R.split_by_status(df)
+    assert [r.response_id for r in payloads.collect()] == [1]
+    assert sorted((r.response_id, r.season, r.status) for r in failed.collect()) == [(2, 2020, 204), (3, 2020, 401)]
