@@ -16,6 +16,8 @@ from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, RandomFores
                                    RandomForestRegressor)
 from pyspark.sql import DataFrame
 
+from ..session import executor_heap_mb
+
 from .data import LABEL, SCALED
 
 VECTOR = "_zvec"
@@ -47,6 +49,12 @@ class TreeModel:
 MIN_ROWS_PER_TASK = 500
 
 
+def node_memory_mb(train: DataFrame) -> int:
+    """Split-statistics budget per tree-growing pass: an eighth of an
+    executor's heap, between 128 MB and 2 GB (MLlib's default is 256 MB)."""
+    return max(128, min(2048, executor_heap_mb(train.sparkSession) // 8))
+
+
 def _vectors(train: DataFrame) -> DataFrame:
     """Training vectors spread over enough partitions to use the cores."""
     rows = train.count()
@@ -67,7 +75,7 @@ class RandomForest:
         est = RandomForestRegressor(
             featuresCol=VECTOR, labelCol=LABEL, numTrees=self.trees, maxDepth=self.max_depth,
             featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=self.seed,
-            maxMemoryInMB=2048, cacheNodeIds=True)
+            maxMemoryInMB=node_memory_mb(train), cacheNodeIds=True)
         data = _vectors(train)
         try:
             return TreeModel(est.fit(data))
