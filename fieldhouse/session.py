@@ -43,7 +43,7 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder; raises when none is configured."""
-    root = _conf(spark, CHECKPOINT_CONF)
+    root = _conf(spark, CHECKPOINT_CONF) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
