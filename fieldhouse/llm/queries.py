@@ -5,15 +5,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fieldhouse.llm import piece_encoding, quality_votes
+from fieldhouse.llm import decontamination, piece_encoding, quality_votes, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that nothing is learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(False))
+
+
 def piece_model() -> str:
     """Model file in the folder that the environment variable TOKENIZER_DIR
     names, on the driver and on every executor."""
@@ -30,3 +35,15 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_votes.judge(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "quality")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score per document, learned from the labels outside one fold of three."""
+    docs = _table(spark, folder, "documents")
+    lexicon = toxicity.learn(docs, _table(spark, folder, "labels").where(~_held_out(3, 1)))
+    return toxicity.score(docs, lexicon).withColumn("held_out", _held_out(3, 1))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and the overlap."""
+    return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
