@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fieldhouse.llm import decontamination, piece_encoding, quality_votes, toxicity
+from fieldhouse.llm import decontamination, near_duplicates, piece_encoding, quality_votes, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -47,3 +47,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, with the item and the overlap."""
     return decontamination.find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the smallest id among its exact and near copies."""
+    return near_duplicates.classes(_table(spark, folder, "documents")).select("doc_id", "class_id")
