@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fieldhouse.llm import decontamination, near_duplicates, piece_encoding, quality_votes, toxicity
+from fieldhouse.llm import decontamination, lattice_score, near_duplicates, piece_encoding, quality_votes, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +52,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Per document the smallest id among its exact and near copies."""
     return near_duplicates.classes(_table(spark, folder, "documents")).select("doc_id", "class_id")
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities per document, learned outside one fold of seven."""
+    scored = lattice_score.score(_table(spark, folder, "documents"), ~_held_out(7, 2), piece_model())
+    return scored.withColumn("held_out", _held_out(7, 2))
