@@ -4,10 +4,12 @@ the folder and returns one operator's result for the whole table."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fieldhouse.llm import decontamination, lattice_score, near_duplicates, piece_encoding, quality_votes, toxicity
+from fieldhouse.llm import decontamination, lattice_score, near_duplicates, piece_encoding, quality_votes, toxicity, warc
+from fieldhouse.session import checkpoint_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -58,3 +60,10 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities per document, learned outside one fold of seven."""
     scored = lattice_score.score(_table(spark, folder, "documents"), ~_held_out(7, 2), piece_model())
     return scored.withColumn("held_out", _held_out(7, 2))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages to new WARC archives and read every record back."""
+    archives = f"{checkpoint_root(spark)}/archives/{uuid.uuid4().hex}"
+    index = warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.read_records(index, archives).drop("payload")
