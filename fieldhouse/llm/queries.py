@@ -8,7 +8,10 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from fieldhouse.llm import decontamination, lattice_score, near_duplicates, piece_encoding, quality_votes, toxicity, warc
+from fieldhouse.llm import (
+    balanced_shards, decontamination, lattice_score, near_duplicates, piece_encoding, quality_votes, secret_scan,
+    toxicity, warc,
+)
 from fieldhouse.session import checkpoint_root
 
 
@@ -67,3 +70,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = f"{checkpoint_root(spark)}/archives/{uuid.uuid4().hex}"
     index = warc.write_archives(_table(spark, folder, "pages"), archives)
     return warc.read_records(index, archives).drop("payload")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot per document, with 24 shards of nearly equal bytes."""
+    return balanced_shards.shard(_table(spark, folder, "documents")).withColumns(
+        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and places of the secrets in each document."""
+    docs = _table(spark, folder, "documents")
+    ratios = secret_scan.learn_ratios(secret_scan.labelled_samples(docs))
+    found = secret_scan.find_secrets(docs.select("doc_id", "text"), ratios)
+    of_kind = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long")
+    fixed = F.filter("spans", lambda x: x["kind"] < len(secret_scan.FORMS))
+    return found.select(
+        "doc_id", of_kind(0).alias("n_assign"), of_kind(1).alias("n_access"), of_kind(2).alias("n_hex"),
+        F.sha2(secret_scan.spelled(fixed).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.spelled(F.col("spans")).alias("spans"))
