@@ -10,12 +10,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Text bytes handled at once; temporary arrays take some 30 times as much.
 SLICE_BYTES = 4 << 20
 
 
-def map_slices(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str,
+def map_slices(docs: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str | StructType,
                text: str = "text") -> DataFrame:
     """Apply a function to record batches cut to about SLICE_BYTES of text (a
     longer text comes alone), so that memory does not follow the batch size."""

@@ -10,11 +10,14 @@ answer.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from fieldhouse.llm.batches import gather, map_slices, offsets, split_words, text_bytes
 
@@ -147,6 +150,17 @@ def search(texts: list[bytes], index: Index, threshold: float, overlap: float) -
     return [(*k, *v) for k, v in found.items()]
 
 
+def benchmark_parts(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """Indexes of the benchmark's items, each over about PART_BYTES of text."""
+    items = benchmark.select("item_id", F.col("text").cast("string").alias("text")).where("text is not null")
+    n_parts = (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+    for part in range(n_parts):
+        own = items.where(F.pmod(F.xxhash64("text"), F.lit(n_parts)) == part).distinct().collect()
+        listed = [(r["item_id"], r["text"]) for r in own if plain_words(r["text"].encode())]
+        if listed:
+            yield benchmark.sparkSession.sparkContext.broadcast(build_index(sorted(listed, key=lambda r: r[1])))
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.8,
                id_column: str = "doc_id") -> DataFrame:
     """One row per document row and benchmark item that it holds: both ids, the
@@ -155,33 +169,33 @@ def find_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, ov
 
     Case and punctuation around words do not count. Null and empty texts and
     items match nothing; repeated rows are each reported; an empty benchmark
-    gives an empty result. A benchmark above PART_BYTES is searched in parts,
-    each read into memory alone.
+    gives an empty result. Other columns are not read.
     """
-    spark = docs.sparkSession
-    items = benchmark.select("item_id", "text").where("text is not null")
-    kind = dict(docs.dtypes)[id_column]
-    item_kind = dict(benchmark.dtypes)["item_id"]
-    schema = f"id {kind}, item_id {item_kind}, score double, question_overlap double, answer_overlap double"
-    names = ["id", "item_id", "score", "question_overlap", "answer_overlap"]
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = total // PART_BYTES + 1
     rows = docs.select(docs[id_column].alias("id"), docs["text"].cast("string").alias("text"))
-    out = spark.createDataFrame([], schema)
-    for part in range(n_parts):
-        own = items.where(F.pmod(F.xxhash64("text"), F.lit(n_parts)) == part).distinct().collect()
-        listed = [(r["item_id"], r["text"]) for r in own if plain_words(r["text"].encode())]
-        if not listed:
-            continue
-        index = spark.sparkContext.broadcast(build_index(sorted(listed, key=lambda r: r[1])))
-
+    schema = T.StructType([rows.schema["id"], T.StructField("item_id", benchmark.schema["item_id"].dataType),
+                           *(T.StructField(n, T.DoubleType()) for n in ("score", "question_overlap", "answer_overlap"))])
+    item_type = to_arrow_type(benchmark.schema["item_id"].dataType)
+    out = docs.sparkSession.createDataFrame([], schema)
+    for index in benchmark_parts(benchmark):
         def run(batch: pa.RecordBatch, index=index) -> pa.RecordBatch:
             found = search(text_bytes(batch), index.value, threshold, overlap)
             text, item, *measures = zip(*found) if found else ((),) * 5
             return pa.RecordBatch.from_arrays(
                 [batch.column("id").take(pa.array(text, pa.int64())),
-                 pa.array([index.value.ids[i] for i in item], pa.from_numpy_dtype(np.int64) if item_kind == "bigint" else None),
-                 *(pa.array(m, pa.float64()) for m in measures)], names)
+                 pa.array([index.value.ids[i] for i in item], item_type),
+                 *(pa.array(m, pa.float64()) for m in measures)], schema.names)
 
         out = out.unionByName(map_slices(rows, run, schema))
     return out.withColumnRenamed("id", id_column)
+
+
+def without_items(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.8) -> DataFrame:
+    """The documents that hold no item of the benchmark, with all their columns."""
+    for index in benchmark_parts(benchmark):
+        def run(batch: pa.RecordBatch, index=index) -> pa.RecordBatch:
+            clean = np.ones(batch.num_rows, bool)
+            clean[[found[0] for found in search(text_bytes(batch), index.value, threshold, overlap)]] = False
+            return batch.filter(pa.array(clean))
+
+        docs = map_slices(docs, run, docs.schema)
+    return docs

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 
 from fieldhouse.llm.batches import gather, index_parts, map_slices, offsets, text_bytes
@@ -184,30 +184,39 @@ def decode(ids: np.ndarray, starts: np.ndarray, v: Vocabulary) -> list[bytes]:
     return [joined[a:b].removeprefix(b" ") for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
 
 
-def with_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id", text: str = "text") -> DataFrame:
-    """Id, ids (array of int, begin and end included) and decoded text per row.
+def with_pieces(docs: DataFrame, model_path: str, id_column: str = "doc_id") -> DataFrame:
+    """Id and ids (array of int, begin and end included) per row.
 
-    A null or empty text gives begin and end alone and decodes to an empty
-    text; repeated rows stay; other columns are not read. A character that the
-    vocabulary lacks is spelled in bytes, and U+2581 decodes to a space.
+    A null or empty text gives begin and end alone; repeated rows stay; other
+    columns are not read. A character that the vocabulary lacks is spelled in
+    bytes. The model file has to be at its path on every executor.
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        v = load(local_copy(model_path))
-        ids, starts = encode(text_bytes(batch), v)
+        ids, starts = encode(text_bytes(batch), load(model_path))
         lists = pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(ids, pa.int32()))
-        texts = pa.array([t.decode(errors="replace") for t in decode(ids, starts, v)], pa.string())
-        return pa.RecordBatch.from_arrays([batch.column("id"), lists, texts], ["id", "ids", "decoded"])
+        return pa.RecordBatch.from_arrays([batch.column("id"), lists], ["id", "ids"])
 
-    rows = docs.select(docs[id_column].alias("id"), docs[text].cast("string").alias("text"))
+    rows = docs.select(docs[id_column].alias("id"), docs["text"].cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    return map_slices(rows, run, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_column)
+    return map_slices(rows, run, f"id {kind}, ids array<int>").withColumnRenamed("id", id_column)
+
 
+def with_texts(encoded: DataFrame, model_path: str, id_column: str = "doc_id") -> DataFrame:
+    """Id and text of rows of ids; null ids give an empty text, and U+2581 a space."""
 
-def local_copy(path: str) -> str:
-    """The path itself, or where Spark put the file when it was added by
-    SparkContext.addFile and is named as files:NAME."""
-    return SparkFiles.get(path.removeprefix("files:")) if path.startswith("files:") else path
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v = load(model_path)
+        for batch in batches:
+            lists = [x or [] for x in batch.column("ids").to_pylist()]
+            starts = offsets(np.fromiter(map(len, lists), np.int64, len(lists)))
+            texts = decode(np.array([i for x in lists for i in x], np.int64), starts, v)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([t.decode(errors="replace") for t in texts], pa.string())], ["id", "text"])
+
+    rows = encoded.select(encoded[id_column].alias("id"), "ids")
+    kind = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(run, f"id {kind}, text string").withColumnRenamed("id", id_column)
 
 
 def ids_digest(docs: DataFrame, model_path: str, id_column: str = "doc_id") -> DataFrame:
@@ -215,7 +224,7 @@ def ids_digest(docs: DataFrame, model_path: str, id_column: str = "doc_id") -> D
     unsigned 32-bit integers, and the SHA-256 of the decoded text."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        v = load(local_copy(model_path))
+        v = load(model_path)
         ids, starts = encode(text_bytes(batch), v)
         raw = ids.astype("<u4").tobytes()
         spans = list(zip(starts[:-1].tolist(), starts[1:].tolist()))

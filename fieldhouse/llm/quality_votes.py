@@ -14,7 +14,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from fieldhouse.llm.batches import Words, map_slices, mix, split_words, text_bytes, text_of_word
 from fieldhouse.session import checkpoint_root
@@ -66,11 +66,11 @@ def _lines(text: bytes) -> tuple[int, int]:
     return len(lines), len(lines) - len(set(lines))
 
 
-def measure(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """Id and the counts named in MEASURES for every row's whole text."""
+def measure(docs: DataFrame, keep: list[str], text_column: str = "text") -> DataFrame:
+    """The columns to keep and the counts named in MEASURES for every row's whole text."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts = text_bytes(batch)
+        texts = text_bytes(batch, text_column)
         words = split_words(texts)
         n = len(texts)
         text = text_of_word(words)
@@ -86,12 +86,10 @@ def measure(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
                    repeated_window_words(words), lines[:, 0],
                    np.bincount(pairs // (len(distinct) + 1), minlength=n), per_text(plain), per_text(ends)]
         return pa.RecordBatch.from_arrays(
-            [batch.column("id"), *(pa.array(c, pa.int64()) for c in columns)], ["id", *MEASURES])
+            [*(batch.column(c) for c in keep), *(pa.array(c, pa.int64()) for c in columns)], [*keep, *MEASURES])
 
-    rows = docs.select(docs[id_column].alias("id"), docs["text"].cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return map_slices(rows, run, f"id {kind}, " + ", ".join(f"{m} long" for m in MEASURES)) \
-        .withColumnRenamed("id", id_column)
+    schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(m, T.LongType()) for m in MEASURES])
+    return map_slices(docs.select(*dict.fromkeys([*keep, text_column])), run, schema, text_column)
 
 
 def vote(rule: str) -> Column:
@@ -133,24 +131,44 @@ def fit_votes(counts: dict[tuple[int, ...], int], iterations: int = 200) -> dict
     return dict(zip(map(tuple, patterns.tolist()), good.tolist()))
 
 
-def judge(docs: DataFrame, id_column: str = "doc_id", threshold: float = 0.5, min_words: int = 50,
-          max_repeat_percent: int = 50) -> DataFrame:
-    """Measures, base_failed, quality (posterior probability) and kept per row.
+def failed_limits(min_words: int, max_repeat_percent: int) -> Column:
+    return (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
 
-    The rules are weighed on documents within the hard limits; quality is null
-    where a failed document's votes occur in none of those.
-    A null or empty text has no words and fails min_words. Repeated rows get
-    equal verdicts; an empty table gives an empty result; other columns are
-    not read. Only the counts of vote combinations, at most 3 to the number
-    of rules, reach the driver.
-    """
-    checkpoint_root(docs.sparkSession)
-    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    measured = (measure(docs, id_column).withColumn("base_failed", failed)
-                .withColumn("votes", F.concat(*(vote(r).cast("string") for r in RULES))).checkpoint())
-    counted = measured.where("not base_failed").groupBy("votes").count().collect()
+
+def with_votes(measured: DataFrame, min_words: int = 50, max_repeat_percent: int = 50) -> DataFrame:
+    """Add base_failed (a hard limit is broken) and the votes of all rules."""
+    return (measured.withColumn("base_failed", failed_limits(min_words, max_repeat_percent))
+            .withColumn("votes", F.concat(*(vote(r).cast("string") for r in RULES))))
+
+
+def with_verdicts(voted: DataFrame, weighed: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Add quality and kept, with the rules weighed on the rows of `weighed`
+    that are within the hard limits. Only the counts of vote combinations, at
+    most 3 to the number of rules, reach the driver."""
+    counted = weighed.where("not base_failed").groupBy("votes").count().collect()
     posterior = fit_votes({tuple(map(int, r["votes"])): r["count"] for r in counted}) if counted else {}
-    known = docs.sparkSession.createDataFrame(
+    known = voted.sparkSession.createDataFrame(
         [("".join(map(str, k)), p) for k, p in posterior.items()], "votes string, quality double")
-    return (measured.join(F.broadcast(known), "votes", "left")
+    return (voted.join(F.broadcast(known), "votes", "left")
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold)))
+
+
+def judge(docs: DataFrame, id_column: str = "doc_id") -> DataFrame:
+    """Measures, base_failed, quality (posterior probability) and kept per row.
+
+    quality is null where a failed document's votes occur in none within the
+    hard limits. A null or empty text has no words and fails. Repeated rows get
+    equal verdicts; an empty table gives an empty result; other columns are not
+    read.
+    """
+    checkpoint_root(docs.sparkSession)
+    voted = with_votes(measure(docs, [id_column])).checkpoint()
+    return with_verdicts(voted, voted)
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that judge() keeps, with all their columns."""
+    text = f"c{docs.columns.index('text')}"
+    rows = docs.toDF(*(f"c{i}" for i in range(len(docs.columns))))  # no name can clash with a measure
+    judged = with_verdicts(with_votes(measure(rows, rows.columns, text)), with_votes(measure(rows, [], text)))
+    return judged.where("kept").select(*rows.columns).toDF(*docs.columns)
