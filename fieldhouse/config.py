@@ -38,9 +38,12 @@ FEED_OBJECT_DDL = {
     ),
     "talent": "year BIGINT, school STRING, talent STRING",
     "recruiting": "year BIGINT, rank BIGINT, team STRING, points STRING",
-    "stats": "season BIGINT, team STRING, conference STRING, statName STRING, statValue DOUBLE",
+    "stats": "season BIGINT, team STRING, conference STRING, statName STRING, statValue STRING",
 }
 
+# Columns of an advanced-statistics object that are not metrics.
+ADVANCED_KEYS = ("season", "team", "conference")
+
 # The four game-split objects of a records object and the prefix each one
 # takes when flattened (games, wins, losses, ties follow with no separator).
 GAME_SPLITS = (

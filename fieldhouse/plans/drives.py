@@ -139,19 +139,15 @@ def game_drive_integrity(spark: SparkSession, root: str) -> DataFrame:
     the numbering and distinct seasons; ``ok`` when it is a clean game."""
     latest = latest_drives(read_drives(spark, root),
                            ("drive_id", "game_id", "season", "offense", "defense", "drive_number", "fetched_at"))
-    agg = latest.groupBy("game_id").agg(
-        F.count(F.lit(1)).alias("drives"),
-        F.collect_set("offense").alias("_off"),
-        F.collect_set("defense").alias("_def"),
+    # One row per side of a drive, so both sides' teams are counted together.
+    sides = latest.select("game_id", "season", "drive_number", F.posexplode(F.array("offense", "defense")).alias("side", "team"))
+    out = sides.groupBy("game_id").agg(
+        F.count(F.when(F.col("side") == 0, 1)).alias("drives"),
+        F.count_distinct("team").alias("teams"),
         F.max("drive_number").alias("max_number"),
-        F.collect_set("drive_number").alias("_numbers"),
-        F.collect_set("season").alias("_seasons"),
+        (F.max("drive_number") - F.count_distinct("drive_number")).alias("gaps"),
+        F.count_distinct("season").alias("seasons"),
     )
-    teams = F.size(F.array_union("_off", "_def")).cast("bigint")
-    gaps = F.col("max_number") - F.size("_numbers")
-    seasons = F.size("_seasons").cast("bigint")
-    out = agg.select("game_id", "drives", teams.alias("teams"), "max_number",
-                     gaps.cast("bigint").alias("gaps"), seasons.alias("seasons"))
     return out.withColumn(
         "ok", (F.col("teams") == 2) & F.coalesce(F.col("gaps") == 0, F.lit(False)) & (F.col("seasons") == 1))
 

@@ -39,9 +39,10 @@ def recruiting_rows(responses: DataFrame) -> DataFrame:
 
 
 def stats_rows(responses: DataFrame) -> DataFrame:
-    """Long season statistics: one row per team, season, conference and name."""
+    """Long season statistics: one row per team, season, conference and name.
+    A quoted number counts as a number."""
     return R.feed_objects(responses, "stats").select(
-        "season", "team", "conference", "statName", "statValue")
+        "season", "team", "conference", "statName", F.col("statValue").try_cast("double").alias("statValue"))
 
 
 def advanced_objects(responses: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def advanced_objects(responses: DataFrame) -> DataFrame:
     read later without re-parsing text.
     """
     current = R.current_responses(responses)
-    return R.object_texts(current).select(F.parse_json("obj").alias("v"))
+    return R.object_texts(current).select(F.try_parse_json("obj").alias("v"))
 
 
 def advanced_metric(path: str):

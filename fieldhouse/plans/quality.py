@@ -43,7 +43,7 @@ def infer_feed_schema(spark: SparkSession, root: str) -> DataFrame:
     frames = []
     for feed in config.RESPONSE_FEEDS:
         current = R.current_responses(feeds.responses(feed))
-        frames.append(R.object_texts(current).select(F.lit(feed).alias("feed"), F.parse_json("obj").alias("v")))
+        frames.append(R.object_texts(current).select(F.lit(feed).alias("feed"), F.try_parse_json("obj").alias("v")))
     objects = frames[0]
     for frame in frames[1:]:
         objects = objects.unionByName(frame)

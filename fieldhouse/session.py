@@ -79,9 +79,9 @@ _CODE_FINGERPRINT: str | None = None
 
 
 def source_scope(root: str) -> str:
-    """Short stable tag of a source folder and the code version, so tables
-    upserted from different sources (or by different code) never merge."""
-    return hashlib.sha1(f"{root.rstrip('/')}|{code_fingerprint()}".encode()).hexdigest()[:12]
+    """Short stable tag of a source folder, so tables upserted from different
+    sources never merge and a new release goes on with the tables it finds."""
+    return hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
 
 
 def table_path(spark: SparkSession, name: str) -> str:
@@ -92,12 +92,6 @@ def stream_state_path(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/streams/{name}"
 
 
-
-
-
-
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Existence check through Hadoop's filesystem API, so it works on any store."""
     jvm = spark.sparkContext._jvm

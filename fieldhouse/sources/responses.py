@@ -9,6 +9,7 @@ going to the larger ``response_id``.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -21,10 +22,10 @@ REQUEST_KEYS = ("season", "request_params")
 def array_length(body: Column) -> Column:
     """Number of elements when ``body`` is a JSON array, else NULL.
 
-    Malformed or truncated text, a lone object, ``null`` and empty text all
-    give NULL, so this doubles as the "is a JSON array" test.
+    Malformed or truncated text, text after the array, a lone object, ``null``
+    and empty text all give NULL, so this doubles as the "is a JSON array" test.
     """
-    return F.json_array_length(body)
+    return F.when(body.rlike(r"\]\s*$"), F.json_array_length(body))
 
 
 def usable(status: Column, body: Column) -> Column:
@@ -72,33 +73,26 @@ def current_response_ids(responses: DataFrame) -> DataFrame:
     )
 
 
-# Largest winner list (one id per request) sent to every task; 8 bytes per
-# id, so the bound keeps the broadcast under about 40 MB.
-MAX_BROADCAST_IDS = 5_000_000
-
-
 def current_responses(responses: DataFrame) -> DataFrame:
     """The landed rows (body included) of each request's current response.
 
     Winners are found on narrow columns, then the bodies are picked with a
-    semi-join on ``response_id``. The winner list has one id per request;
-    it is counted and broadcast when within ``MAX_BROADCAST_IDS``, so bodies
-    are never shuffled, and joined by sort-merge above that bound. The
-    list is kept in memory so the size check does not measure bodies twice.
+    semi-join on ``response_id``, which Spark broadcasts where the ids are few.
     """
-    winners = current_response_ids(responses).select("response_id").persist()
-    if winners.count() <= MAX_BROADCAST_IDS:
-        winners = F.broadcast(winners)
-    return responses.join(winners, "response_id", "left_semi")
+    return responses.join(current_response_ids(responses).select("response_id"), "response_id", "left_semi")
 
 
 def objects(current: DataFrame, object_ddl: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per object of each body, one column per declared key.
 
     ``keep`` lists response columns (for example ``season``) to carry onto
-    every object row. Missing keys give NULL; extra keys are ignored.
+    every object row. Missing keys give NULL; extra keys are ignored. Bare
+    numbers under a key declared as text keep their spelling.
     """
-    parsed = F.from_json(F.col("body"), f"ARRAY<STRUCT<{object_ddl}>>")
+    body = F.col("body")
+    for key in re.findall(r"(\w+) STRING", object_ddl, re.I):
+        body = F.regexp_replace(body, rf'("{key}"\s*:\s*)(-?[0-9][0-9.eE+-]*)', '$1"$2"')
+    parsed = F.from_json(body, f"ARRAY<STRUCT<{object_ddl}>>")
     return current.select(*keep, F.inline(parsed))
 
 

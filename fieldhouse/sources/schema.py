@@ -12,9 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import checkpoint_root
 
-# Upper bound on nesting levels walked; feeds nest far less deeply.
-MAX_DEPTH = 16
-
 
 def json_type(value_schema) -> F.Column:
     """JSON type name from ``schema_of_variant`` of a value."""
@@ -56,7 +53,7 @@ def key_path_counts(spark: SparkSession, objects: DataFrame, keep: tuple[str, ..
     keep = list(keep)
     frontier = objects.select(*keep, F.lit("").alias("path"), "v")
     counts = []
-    for _ in range(MAX_DEPTH):
+    while True:
         children = _explode_level(spark, frontier, keep).withColumn(
             "json_type", json_type(F.schema_of_variant("v")))
         counts.append(children.groupBy(*keep, "path", "json_type").agg(F.count(F.lit(1)).alias("objects")))
@@ -70,12 +67,13 @@ def key_path_counts(spark: SparkSession, objects: DataFrame, keep: tuple[str, ..
 
 
 def leaf_paths(spark: SparkSession, objects: DataFrame) -> list[str]:
-    """Key paths that never hold an object, sorted; only this small list of
-    names reaches the driver."""
+    """Key paths that hold a value other than an object somewhere, or only ever
+    null, sorted; only this small list of names reaches the driver."""
     paths = (
         key_path_counts(spark, objects)
         .groupBy("path")
-        .agg(F.max((F.col("json_type") == "object").cast("int")).alias("is_object"))
-        .where(F.col("is_object") == 0)
+        .agg(F.bool_or(F.col("json_type") == "object").alias("is_object"),
+             F.bool_or(~F.col("json_type").isin("object", "null")).alias("is_value"))
+        .where("is_value or not is_object")
     )
     return sorted(r["path"] for r in paths.select("path").collect())

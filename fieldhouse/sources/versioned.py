@@ -31,6 +31,11 @@ class VersionedTable:
         text = read_marker(self.spark, pointer).strip()
         return text or None
 
+    def holds(self, version: int) -> bool:
+        """Whether this version or a later one is already current."""
+        current = self.current_version()
+        return current is not None and int(current[1:]) >= version
+
     def exists(self) -> bool:
         return self.current_version() is not None
 
@@ -43,9 +48,9 @@ class VersionedTable:
     def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as a new version and make it current.
 
-        ``version`` pins the folder name (streaming jobs pass their batch id so
-        a replayed batch rewrites the same folder); otherwise the next free
-        number is used.
+        ``version`` pins the folder name (streaming jobs pass their batch id,
+        and skip a replayed batch that the table already ``holds``); otherwise
+        the next free number is used.
         """
         if version is None:
             taken = [int(v[1:]) for v in self._versions() if v[1:].isdigit()]

@@ -11,8 +11,9 @@ micro-batch land exactly once. Drive upserts log each micro-batch's rows in
 a folder named by its batch id and read the current table as the latest
 version per drive over the log, so a batch writes only its own rows; small
 derived tables (totals, current responses) are committed as versions named
-by the batch id. Either way a batch replayed after a stop rewrites the same
-folder from the same inputs, so a restart neither loses nor repeats output.
+by the batch id. A batch replayed after a stop logs the same rows into the
+same folder and is skipped by a derived table that already holds it, so a
+restart neither loses nor repeats output.
 """
 
 from __future__ import annotations
@@ -113,15 +114,10 @@ def _latest_of(logged: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return latest_versions(logged.select(*columns), "drive_id", "fetched_at", list(columns)).select(*columns)
 
 
-def current_from_log(log: ChangeLog, columns: tuple[str, ...], seasons: list[int] | None = None) -> DataFrame | None:
-    """Latest version of every logged drive (optionally only in ``seasons``,
-    a literal filter that prunes the log's season folders)."""
+def current_from_log(log: ChangeLog, columns: tuple[str, ...]) -> DataFrame | None:
+    """Latest version of every logged drive."""
     logged = log.read()
-    if logged is None:
-        return None
-    if seasons is not None:
-        logged = logged.where(F.col("season").isin(seasons))
-    return _latest_of(logged, columns)
+    return None if logged is None else _latest_of(logged, columns)
 
 
 def stream_latest_drives(spark: SparkSession, root: str) -> DataFrame:
@@ -152,9 +148,10 @@ def stream_drive_totals_by_team_season(spark: SparkSession, root: str) -> DataFr
     """Running per-offense season totals over current drive versions; a
     correction replaces its drive's earlier contribution.
 
-    Each micro-batch logs its drives, then recomputes totals only for the
-    seasons it touched (reading only those seasons' log folders) and
-    commits the small totals table as a new version.
+    Each micro-batch logs its drives and commits the totals over the latest
+    version of every drive as a new version of the small totals table. The
+    latest version is chosen before anything is grouped, so a drive that moves
+    to another season leaves its old one.
     """
     checkpoint, target = _paths(spark, root, "drive_totals")
     log = ChangeLog(spark, target + "/log")
@@ -162,13 +159,10 @@ def stream_drive_totals_by_team_season(spark: SparkSession, root: str) -> DataFr
     columns = ("drive_id", "season", "offense", "yards", "scoring", "fetched_at")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if totals_table.holds(batch_id):
+            return
         _log_latest(log, batch, batch_id, columns)
-        # Seasons touched by the batch: at most the seasons of the feed.
-        seasons = [r[0] for r in batch.select("season").distinct().collect() if r[0] is not None]
-        fresh = team_totals(current_from_log(log, columns, seasons))
-        previous = totals_table.read()
-        kept = None if previous is None else previous.where(~F.col("season").isin(seasons))
-        totals_table.commit(fresh if kept is None else kept.unionByName(fresh), version=batch_id)
+        totals_table.commit(team_totals(current_from_log(log, columns)), version=batch_id)
 
     _upsert_stream(spark, stream_source(spark, root, "drives"), checkpoint, merge)
     return totals_table.read()
@@ -187,6 +181,8 @@ def stream_current_responses(spark: SparkSession, root: str) -> DataFrame:
             *keys, "best.response_id", "best.fetched_at", "best.objects")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        if table.holds(batch_id):
+            return
         usable = batch.select(*keys, "response_id", "fetched_at", "status",
                               R.array_length(F.col("body")).alias("objects")) \
             .where((F.col("status") == 200) & F.col("objects").isNotNull()) \

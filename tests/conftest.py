@@ -22,12 +22,10 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not (session.conf.get("spark.checkpoint.dir", None)
-            or session.sparkContext.getConf().get("spark.checkpoint.dir", None)):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     # Each test run stores its tables in a fresh folder of its own.
     session.conf.set("fieldhouse.storage.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
