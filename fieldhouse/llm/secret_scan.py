@@ -81,16 +81,17 @@ def learn_ratios(samples: DataFrame) -> list[float]:
     usable = samples.where(F.col("text").rlike(f"^[{ALPHABET}]{{2,}}$"))
     counted = (usable.select("random", F.explode(_pairs(F.col("text"))).alias("pair"))
                .groupBy("random", "pair").count().collect())
-    seen = {True: {}, False: {}}
+    seen = {True: [0.0] * (WIDTH * WIDTH), False: [0.0] * (WIDTH * WIDTH)}
     for r in counted:
         seen[r["random"]][r["pair"]] = r["count"]
-    out = [0.0] * (WIDTH * WIDTH)
-    for first in range(1, WIDTH):
-        pairs = range(first * WIDTH + 1, (first + 1) * WIDTH)
-        total = {k: sum(v.get(p, 0) for p in pairs) + 0.5 * len(pairs) for k, v in seen.items()}
-        for p in pairs:
-            out[p] = math.log((seen[True].get(p, 0) + 0.5) / total[True]) - math.log((seen[False].get(p, 0) + 0.5) / total[False])
-    return out
+    # A character that a model has hardly seen is followed by what is frequent in general.
+    logs = {}
+    for kind, pairs in seen.items():
+        follows = [sum(pairs[second::WIDTH]) + 0.5 for second in range(WIDTH)]
+        share = [n / sum(follows[1:]) for n in follows]
+        logs[kind] = [math.log((pairs[first * WIDTH + second] + 5 * share[second]) / (sum(pairs[first * WIDTH:(first + 1) * WIDTH]) + 5))
+                      for first in range(WIDTH) for second in range(WIDTH)]
+    return [a - b for a, b in zip(logs[True], logs[False])]
 
 
 def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = 12.0) -> DataFrame:
