@@ -55,8 +55,8 @@ def _pairs(text: Column) -> Column:
 
 
 def labelled_samples(docs: DataFrame, max_rows: int = 300, id_column: str = "doc_id") -> DataFrame:
-    """Strings with the label `random`: ordinary long words from at most max_rows
-    documents, chosen by a hash of the id, and for each of them random strings
+    """Strings with the label `random`: ordinary long words, also in capitals, from at most
+    max_rows documents, chosen by a hash of the id, and for each of them random strings
     in hexadecimal, base64 and capitals, made from its hash. What matches a
     fixed form is labelled random too."""
     chosen = (docs.select(F.col(id_column).alias("_id")).where("_id is not null").distinct()
@@ -68,6 +68,7 @@ def labelled_samples(docs: DataFrame, max_rows: int = 300, id_column: str = "doc
     known = F.col("word").rlike("[0-9a-f]{16,}|AKIA[A-Z0-9]{14,}")
     return words.select(F.explode(F.array(
         F.struct(F.col("word").alias("text"), known.alias("random")),
+        F.struct(F.upper("word").alias("text"), known.alias("random")),
         F.struct(F.substring(digest, 1, 24).alias("text"), F.lit(True).alias("random")),
         F.struct(F.substring(packed, 1, 32).alias("text"), F.lit(True).alias("random")),
         F.struct(F.upper(F.regexp_replace(F.substring(packed, 1, 20), "[+/=]", "7")).alias("text"), F.lit(True).alias("random")),
