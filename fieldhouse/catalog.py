@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import drives, features, ingest, modeling, quality, refresh, seasons
+from .plans import drives, features, forecast, ingest, modeling, quality, refresh, seasons
 from .streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -29,6 +29,7 @@ JOBS: dict[str, Job] = {
     "approx_frequent_offenses": drives.approx_frequent_offenses,
     "defense_drive_summary_by_team_season": drives.defense_drive_summary_by_team_season,
     "scoring_by_field_position": drives.scoring_by_field_position,
+    "game_box_scores": drives.game_box_scores,
     "ingest_team_records": ingest.ingest_team_records,
     "ingest_talent": ingest.ingest_talent,
     "ingest_recruiting": ingest.ingest_recruiting,
@@ -77,6 +78,8 @@ JOBS: dict[str, Job] = {
     "win_ratio_best_predictions": modeling.win_ratio_best_predictions,
     "predict_with_named_model": modeling.predict_with_named_model,
     "feature_correlations_with_win_ratio": modeling.feature_correlations_with_win_ratio,
+    "next_season_win_forecast": forecast.next_season_win_forecast,
+    "forecast_backtest_by_season": forecast.forecast_backtest_by_season,
     "stream_drive_ingest": streaming.stream_drive_ingest,
     "stream_latest_drives": streaming.stream_latest_drives,
     "stream_drive_totals_by_team_season": streaming.stream_drive_totals_by_team_season,

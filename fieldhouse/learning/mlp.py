@@ -1,13 +1,11 @@
-"""Two-hidden-layer ReLU regressor trained data-parallel.
-
-Each round broadcasts the weights and Adam moments; every partition runs a
-few epochs of mini-batch Adam over its own rows with NumPy and returns its
-updated weights, moments and mean loss weighted by its row count; the
-driver averages them (parameter averaging). Rounds stop when the training
-loss has not improved by ``tol`` for ``n_iter_no_change`` epochs, or after
-``max_iter`` epochs. The loss is half the mean squared error plus an L2
-penalty ``alpha / 2`` over the weight matrices, per mini-batch.
-Scoring is a vectorised forward pass inside ``mapInArrow``.
+"""Two-hidden-layer ReLU regressor trained on the gradient over all rows.
+
+Each step sends the weights to every task, which sums loss and gradient over
+its rows; Spark adds up the sums, and the driver takes a limited-memory BFGS
+step. The loss is half the mean squared error plus an L2 penalty
+``alpha / 2n`` over the weight matrices. Training stops when the loss has not
+improved by ``tol`` for ``n_iter_no_change`` steps, or after ``max_iter``
+steps. Scoring is a vectorised forward pass inside ``mapInArrow``.
 """
 
 from __future__ import annotations
@@ -19,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, types as T
 
 from .data import LABEL, SCALED
-from .partials import partition_results
+from .partials import batch_sums
 
 PREDICTION = "prediction"
 
@@ -74,37 +72,19 @@ def loss_and_grad(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, alpha:
     return loss, grads
 
 
-def local_epochs(vec: np.ndarray, m: np.ndarray, v: np.ndarray, t: float, x: np.ndarray, y: np.ndarray,
-                 sizes: list[int], epochs: int, batch_size: int, lr: float, alpha: float,
-                 seed: int) -> np.ndarray:
-    """Adam over one partition's rows; returns
-    ``[n*weights, n*m, n*v, n*steps, n*loss, n]``."""
-    beta1, beta2, eps = 0.9, 0.999, 1e-8
-    params = unflatten(vec.copy(), sizes)
-    m_list = unflatten(m.copy(), sizes)
-    v_list = unflatten(v.copy(), sizes)
-    rng = np.random.default_rng(seed)
-    n = len(y)
-    bs = max(1, min(batch_size, n))
-    steps = 0
-    epoch_loss = 0.0
-    for _ in range(epochs):
-        order = rng.permutation(n)
-        total = 0.0
-        for start in range(0, n, bs):
-            idx = order[start:start + bs]
-            loss, grads = loss_and_grad(params, x[idx], y[idx], alpha)
-            total += loss * len(idx)
-            steps += 1
-            tt = t + steps
-            lr_t = lr * np.sqrt(1 - beta2 ** tt) / (1 - beta1 ** tt)
-            for k, g in enumerate(grads):
-                m_list[k] = beta1 * m_list[k] + (1 - beta1) * g
-                v_list[k] = beta2 * v_list[k] + (1 - beta2) * g * g
-                params[k] = params[k] - lr_t * m_list[k] / (np.sqrt(v_list[k]) + eps)
-        epoch_loss = total / n
-    return np.concatenate([flatten(params) * n, flatten(m_list) * n, flatten(v_list) * n,
-                           [steps * n, epoch_loss * n, n]])
+def descent_direction(grad: np.ndarray, steps: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Limited-memory BFGS direction from recent (weight change, gradient change) pairs."""
+    if not steps:
+        return -grad / max(1.0, float(np.abs(grad).sum()))
+    q, shares = grad.copy(), []
+    for s, y in reversed(steps):
+        shares.append((s @ q) / (s @ y))
+        q -= shares[-1] * y
+    s, y = steps[-1]
+    q *= (s @ y) / (y @ y)
+    for (s, y), share in zip(steps, reversed(shares)):
+        q += (share - (y @ q) / (s @ y)) * s
+    return -q
 
 
 @dataclass
@@ -142,57 +122,48 @@ class MLPRegressor:
     alpha: float = 1e-4
     max_iter: int = 1000
     seed: int = 42
-    batch_size: int = 200
-    learning_rate: float = 1e-3
     tol: float = 1e-4
     n_iter_no_change: int = 10
-    epochs_per_round: int = 5
-    rows_per_task: int = 200_000
+    memory: int = 10
     name: str = "Neural Network (MLP) Regressor"
 
-    def fit(self, train: DataFrame, width: int, rows: int | None = None) -> MLPModel:
+    def fit(self, train: DataFrame, width: int) -> MLPModel:
         sizes = [width, *self.hidden, 1]
         vec = flatten(init_weights(sizes, self.seed))
-        m = np.zeros_like(vec)
-        v = np.zeros_like(vec)
-        t = 0.0
-        n_params = vec.size
-        size = 3 * n_params + 3
-        rows = rows if rows is not None else train.count()
-        tasks = max(1, -(-rows // self.rows_per_task))
-        # Round-robin spread: every task gets an even share of rows even when
-        # one key holds many of them.
-        data = train.select(SCALED, LABEL).repartition(tasks).persist()
-        best, stall, epochs, curve = np.inf, 0, 0, []
-        opts = dict(sizes=sizes, batch_size=self.batch_size, lr=self.learning_rate, alpha=self.alpha)
+        penalised = flatten([np.full_like(p, 1.0 - i % 2) for i, p in enumerate(unflatten(vec, sizes))])
+        data = train.select(SCALED, LABEL).persist()
+
+        def evaluate(at: np.ndarray) -> tuple[float, np.ndarray]:
+            def sums(x, y):
+                loss, grads = loss_and_grad(unflatten(at, sizes), x, y, alpha=0.0)
+                return len(y) * np.concatenate([[1.0, loss], flatten(grads)])
+
+            total = batch_sums(data, width, vec.size + 2, sums)
+            n = max(total[0], 1.0)
+            weights = at * penalised
+            return (total[1] + 0.5 * self.alpha * weights @ weights) / n, (total[2:] + self.alpha * weights) / n
+
         try:
-            while epochs < self.max_iter:
-                k = min(self.epochs_per_round, self.max_iter - epochs)
-                w0, m0, v0, t0, seed = vec, m, v, t, self.seed + epochs
-
-                def step(x, y, w0=w0, m0=m0, v0=v0, t0=t0, k=k, seed=seed):
-                    return local_epochs(w0, m0, v0, t0, x, y, epochs=k, seed=seed, **opts)
-
-                total = partition_results(data, width, size, step)
-                n = total[-1]
-                if n <= 0:
-                    break
-                vec = total[:n_params] / n
-                m = total[n_params:2 * n_params] / n
-                v = total[2 * n_params:3 * n_params] / n
-                t = t0 + total[3 * n_params] / n
-                loss = total[3 * n_params + 1] / n
-                epochs += k
+            loss, grad = evaluate(vec)
+            curve, steps, best, stall = [float(loss)], [], loss, 0
+            while len(curve) <= self.max_iter and stall < self.n_iter_no_change and np.abs(grad).max() > 1e-9:
+                direction, length = descent_direction(grad, steps), 1.0
+                new_loss, new_grad = evaluate(vec + direction)
+                while not new_loss <= loss + 1e-4 * length * (grad @ direction) and length > 1e-6:
+                    length /= 4
+                    new_loss, new_grad = evaluate(vec + length * direction)
+                if not new_loss < loss:
+                    if not steps:
+                        break
+                    steps.clear()  # start again from the plain gradient
+                    continue
+                change = (length * direction, new_grad - grad)
+                if change[0] @ change[1] > 1e-12:
+                    steps = [*steps, change][-self.memory:]
+                vec, loss, grad = vec + change[0], new_loss, new_grad
                 curve.append(float(loss))
-                if not np.isfinite(loss):
-                    break
-                if loss > best - self.tol:
-                    stall += k
-                else:
-                    stall = 0
+                stall = stall + 1 if loss > best - self.tol else 0
                 best = min(best, loss)
-                if stall >= self.n_iter_no_change:
-                    break
         finally:
             data.unpersist()
         return MLPModel(sizes, vec, curve)

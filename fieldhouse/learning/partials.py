@@ -4,7 +4,7 @@ iterative model fits.
 A fit step turns each partition's rows (standardised features ``X`` and
 labels ``y``) into a fixed-length vector with NumPy inside the task; Spark
 sums the vectors with a shuffle on the vector index. Only the summed vector
-(sufficient statistics, gradients or averaged weights) reaches the driver,
+(sufficient statistics or gradients) reaches the driver,
 never rows.
 """
 
@@ -20,11 +20,6 @@ from .data import LABEL, SCALED
 
 PartFn = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# Above this many doubles (partitions times vector length) the partial
-# vectors are summed by a shuffle on the vector index instead of being
-# fetched by the driver one per partition.
-DIRECT_LIMIT = 4_000_000
-
 
 def _arrays(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     flat = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -33,10 +28,6 @@ def _arrays(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     return x, y
 
 
-def _vector_batch(vec: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([vec.astype(np.float64)], pa.list_(pa.float64()))], names=["v"])
-
-
 def _indexed_batch(vec: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(np.arange(vec.size, dtype=np.int32)), pa.array(vec.astype(np.float64))],
@@ -45,17 +36,7 @@ def _indexed_batch(vec: np.ndarray) -> pa.RecordBatch:
 
 
 def _reduce(rows: DataFrame, run_vectors, size: int) -> np.ndarray:
-    """Sum the per-partition vectors produced by ``run_vectors``.
-
-    Few or short vectors are fetched directly (one per partition, like a
-    one-level tree aggregation); otherwise Spark sums them by index.
-    """
-    if rows.rdd.getNumPartitions() * size <= DIRECT_LIMIT:
-        parts = rows.mapInArrow(lambda it: map(_vector_batch, run_vectors(it)), "v array<double>").collect()
-        out = np.zeros(size)
-        for row in parts:
-            out += np.asarray(row["v"], dtype=np.float64)
-        return out
+    """Sum the per-partition vectors produced by ``run_vectors``, by index."""
     parts = rows.mapInArrow(lambda it: map(_indexed_batch, run_vectors(it)), "idx int, value double")
     out = np.zeros(size)
     for row in parts.groupBy("idx").agg(F.sum("value").alias("value")).collect():
@@ -85,23 +66,6 @@ def batch_sums(rows: DataFrame, width: int, size: int, fn: PartFn,
     return _reduce(rows.select(x_col, y_col), run, size)
 
 
-def partition_results(rows: DataFrame, width: int, size: int, fn: PartFn,
-                      x_col: str = SCALED, y_col: str = LABEL) -> np.ndarray:
-    """Sum ``fn(X, y)`` over partitions, each seeing all of its rows at once
-    (for local optimisation passes that revisit rows)."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        xs, ys = [], []
-        for batch in batches:
-            if batch.num_rows:
-                x, y = _arrays(batch, width)
-                xs.append(x)
-                ys.append(y)
-        if xs:
-            yield fn(np.concatenate(xs), np.concatenate(ys))
-
-    return _reduce(rows.select(x_col, y_col), run, size)
-
-
 def gram(rows: DataFrame, width: int) -> dict[str, np.ndarray | float]:
     """Sufficient statistics of least squares in one pass: ``n``, column sums
     of ``X``, ``X'X``, ``X'y``, sum of ``y`` and of ``y^2``."""

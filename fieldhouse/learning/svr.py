@@ -2,21 +2,12 @@
 
 Minimises ``0.5*|w|^2 + C * sum(max(0, |y - w.x - b| - epsilon))``.
 
-1. Warm start: the epsilon-insensitive loss is rounded over a width
-   ``delta`` (quadratic for ``0 < |r| - epsilon < delta``) and minimised by
-   damped Newton steps for a few shrinking ``delta``. Each step is one Spark
-   pass that returns, for a handful of candidate points (several damping
-   levels and step lengths), the smoothed objective, gradient and Hessian
-   summed over all rows; the best candidate is kept.
-2. Working set: rows far from the tube edge keep their side at the optimum,
-   so they only add a fixed linear term to the objective. One JVM-side pass
-   sums that term and counts each side; the rows within ``band`` of the edge
-   (size-checked before they are fetched) form a small problem that is
-   solved exactly on the driver (smoothing, then the KKT linear system of
-   the rows on the edge). The next pass verifies that no other row changed
-   side; if so the point is the exact optimum.
-3. If the working set does not settle, smoothing continues to
-   ``delta_end`` with the same Newton passes.
+The loss is rounded over a width ``delta`` above the tube edge and minimised
+by Newton steps; every step takes one pass for gradient and Hessian and one
+for the slope at many step lengths. ``delta`` shrinks until hardly more rows
+than features lie in the rounded zone. Those rows are then on the tube edge at
+the optimum, which a small linear system gives; a last pass confirms that
+every other row keeps its side. Only sums and these few rows reach the driver.
 """
 
 from __future__ import annotations
@@ -30,198 +21,116 @@ from .data import LABEL, SCALED
 from .linear import LinearModel
 from .partials import batch_sums
 
-DAMPING = (0.0, 1e-6, 1e-3, 1.0, 1e3, 1e6)
-STEPS = (1.0, 0.3)
-
-
-def smoothed_terms(x: np.ndarray, y: np.ndarray, w: np.ndarray, b: float, eps: float, delta: float):
-    r = y - x @ w - b
-    u = np.abs(r) - eps
-    quad = (u > 0) & (u < delta)
-    lin = u >= delta
-    loss = np.where(quad, u * u / (2 * delta), 0.0) + np.where(lin, u - delta / 2, 0.0)
-    slope = np.where(quad, u / delta, 0.0) + np.where(lin, 1.0, 0.0)
-    return r, loss, slope, quad
-
-
-def smoothed_stats(x, y, w, b, c, eps, delta):
-    """Data part of the smoothed objective, gradient and Hessian at (w, b)."""
-    r, loss, slope, quad = smoothed_terms(x, y, w, b, eps, delta)
-    xt = np.hstack([x, np.ones((len(y), 1))])
-    grad = -c * (xt.T @ (slope * np.sign(r)))
-    xq = xt[quad]
-    return c * loss.sum(), grad, (c / delta) * (xq.T @ xq)
-
-
-def damped_candidates(w, b, grad, hess):
-    p1 = len(grad)
-    scale = max(1.0, float(np.abs(np.diag(hess)).max()))
-    points = []
-    for mu in DAMPING:
-        d = -np.linalg.solve(hess + (mu * scale + 1e-14 * scale) * np.eye(p1), grad)
-        for t in STEPS:
-            points.append((w + t * d[:-1], b + t * d[-1]))
-    return points
-
-
-def newton_stage(evaluate, w, b, delta, max_iter):
-    """Damped Newton on the smoothed objective; ``evaluate(points, delta)``
-    returns (objective, gradient, Hessian) of the full objective per point."""
-    f0, grad, hess = evaluate([(w, b)], delta)[0]
-    for _ in range(max_iter):
-        points = damped_candidates(w, b, grad, hess)
-        results = evaluate(points, delta)
-        k = int(np.argmin([r[0] for r in results]))
-        if not results[k][0] < f0 - 1e-15 * max(1.0, abs(f0)):
-            break
-        (w, b), (f0, grad, hess) = points[k], results[k]
-    return w, b
-
-
-def edge_solve(x, y, w, b, offset, c, eps, delta, p):
-    """Exact optimum of ``0.5|w|^2 - offset.(w, b) + C*sum loss`` over the
-    given rows when the rows in the smoothing zone lie on the tube edge at
-    the optimum; returns None when that guess fails its checks."""
-    n = len(y)
-    r = y - x @ w - b
-    u = np.abs(r) - eps
-    s = np.sign(r)
-    edge = (u > 0) & (u < delta)
-    outside = u >= delta
-    xt = np.hstack([x, np.ones((n, 1))])
-    fixed = offset + c * (xt[outside].T @ s[outside])
-    k = int(edge.sum())
-    m = np.zeros((p + 1 + k, p + 1 + k))
-    rhs = np.zeros(p + 1 + k)
-    m[:p, :p] = np.eye(p)
-    m[:p, p + 1:] = -x[edge].T
-    rhs[:p] = fixed[:p]
-    m[p, p + 1:] = -1.0
-    rhs[p] = fixed[p]
-    m[p + 1:, :p] = x[edge]
-    m[p + 1:, p] = 1.0
-    rhs[p + 1:] = y[edge] - s[edge] * eps
-    sol = np.linalg.lstsq(m, rhs, rcond=None)[0]
-    w2, b2, beta = sol[:p], sol[p], sol[p + 1:]
-    r2 = y - x @ w2 - b2
-    u2 = np.abs(r2) - eps
-    tol = 1e-10
-    inside = ~edge & ~outside
-    ok = (np.all(u2[outside] >= -tol) and np.all(np.sign(r2[outside]) == s[outside])
-          and np.all(u2[inside] <= tol)
-          and np.all(beta * s[edge] >= -tol) and np.all(beta * s[edge] <= c + tol))
-    return (w2, b2) if ok else None
-
-
-def local_exact(x, y, offset, c, eps, p, w0, b0, delta_end=1e-12):
-    """Solve the small working-set problem on the driver."""
-    n = len(y)
-    reg = np.append(np.ones(p), 0.0)
-
-    def evaluate(points, delta):
-        out = []
-        for w, b in points:
-            f, g, h = smoothed_stats(x, y, w, b, c, eps, delta) if n else (0.0, np.zeros(p + 1), np.zeros((p + 1, p + 1)))
-            theta = np.append(w, b)
-            out.append((f + 0.5 * w @ w - offset @ theta, g + reg * np.append(w, 0.0) - offset, h + np.diag(reg)))
-        return out
-
-    w, b, delta = w0, b0, 1.0
-    while True:
-        w, b = newton_stage(evaluate, w, b, delta, 500)
-        exact = edge_solve(x, y, w, b, offset, c, eps, delta, p) if n else None
-        if exact is not None:
-            return exact
-        if delta <= delta_end:
-            return w, b
-        delta = max(delta * 0.1, delta_end)
-
-
-def residual(w: np.ndarray, b: float, x_col: str = SCALED) -> Column:
-    wl = F.array(*[F.lit(float(v)) for v in w])
-    dot = F.aggregate(F.zip_with(x_col, wl, lambda a, v: a * v), F.lit(0.0), lambda acc, v: acc + v)
-    return F.col(LABEL) - dot - F.lit(float(b))
+LENGTHS = np.concatenate([[0.0], np.geomspace(1e-6, 1, 31), [1.5, 2, 4, 8]])
+
+
+def with_one(x: np.ndarray) -> np.ndarray:
+    return np.hstack([x, np.ones((len(x), 1))])
+
+
+def slope(r: np.ndarray, eps: float, delta: float) -> np.ndarray:
+    """Derivative of the rounded loss by the residual."""
+    return np.sign(r) * np.clip((np.abs(r) - eps) / delta, 0, 1)
+
+
+def residual(theta: np.ndarray) -> Column:
+    weights = F.array(*[F.lit(float(v)) for v in theta[:-1]])
+    dot = F.aggregate(F.zip_with(SCALED, weights, lambda a, v: a * v), F.lit(0.0), lambda acc, v: acc + v)
+    return F.col(LABEL) - dot - F.lit(float(theta[-1]))
 
 
 @dataclass
 class LinearSVR:
     C: float = 1.0
     epsilon: float = 0.1
-    warm_deltas: tuple[float, ...] = (1.0, 0.1, 0.01)
-    band: float = 0.1
-    max_band_rows: int = 200_000
-    max_rounds: int = 10
-    delta_end: float = 1e-10
+    least_delta: float = 1e-9
+    max_steps: int = 60
     name: str = "Support Vector Machine (SVM) Regressor"
 
-    def _evaluator(self, train: DataFrame, width: int):
-        p1 = width + 1
-        c, eps = self.C, self.epsilon
-        reg = np.append(np.ones(width), 0.0)
-
-        def evaluate(points, delta):
-            size = len(points) * (1 + p1 + p1 * p1)
-
-            def fn(x, y):
-                out = []
-                for w, b in points:
-                    f, g, h = smoothed_stats(x, y, w, b, c, eps, delta)
-                    out.append(np.concatenate([[f], g, h.ravel()]))
-                return np.concatenate(out)
-
-            sums = batch_sums(train, width, size, fn).reshape(len(points), -1)
-            results = []
-            for (w, b), v in zip(points, sums):
-                results.append((v[0] + 0.5 * w @ w, v[1:1 + p1] + reg * np.append(w, 0.0),
-                                v[1 + p1:].reshape(p1, p1) + np.diag(reg)))
-            return results
-
-        return evaluate
-
-    def _sides(self, train: DataFrame, width: int, w, b, band: float):
-        """Fixed linear term of rows outside the band, side counts, and the
-        number of rows inside the band (one JVM-side aggregation)."""
-        r = residual(w, b)
-        u = F.abs(r) - F.lit(self.epsilon)
-        far_out = u >= band
-        sign = F.signum(r)
-        terms = [F.sum(F.when(far_out, sign * F.col(SCALED)[i])).alias(f"s{i}") for i in range(width)]
-        row = train.agg(*terms,
-                        F.sum(F.when(far_out, sign)).alias("sb"),
-                        F.count(F.when(far_out, 1)).alias("n_out"),
-                        F.count(F.when(u <= -band, 1)).alias("n_in"),
-                        F.count(F.when(F.abs(u) < band, 1)).alias("n_band")).first()
-        offset = self.C * np.array([row[f"s{i}"] or 0.0 for i in range(width)] + [row["sb"] or 0.0])
-        return offset, (row["n_out"], row["n_in"]), row["n_band"]
-
-    def _band_rows(self, train: DataFrame, width: int, w, b, band: float):
-        u = F.abs(residual(w, b)) - F.lit(self.epsilon)
-        rows = train.where(F.abs(u) < band).select(SCALED, LABEL).collect()
-        x = np.array([r[0] for r in rows], dtype=float).reshape(-1, width)
-        y = np.array([r[1] for r in rows], dtype=float)
-        return x, y
+    def _newton(self, train: DataFrame, theta: np.ndarray, delta: float) -> np.ndarray:
+        """Minimum of the rounded objective, from theta on."""
+        size, c, eps = len(theta), self.C, self.epsilon
+        penalised = np.append(np.ones(size - 1), 0.0)
+        for _ in range(self.max_steps):
+            def curvature(x, y, theta=theta):
+                x = with_one(x)
+                r = y - x @ theta
+                zone = x[(np.abs(r) > eps) & (np.abs(r) < eps + delta)]
+                return np.concatenate([[len(zone)], -c * x.T @ slope(r, eps, delta), (c / delta * zone.T @ zone).ravel()])
+
+            sums = batch_sums(train, size - 1, 1 + size + size * size, curvature)
+            grad = sums[1:1 + size] + penalised * theta
+            if np.abs(grad).max() < 1e-9:
+                break
+            hessian = sums[1 + size:].reshape(size, size) + np.diag(penalised)
+            # Without rows in the zone nothing curves along the intercept.
+            hessian[-1, -1] += c if sums[0] == 0 else 1e-12 * hessian[-1, -1]
+            step = -np.linalg.lstsq(hessian, grad, rcond=1e-15)[0]
+
+            def slopes(x, y, theta=theta, step=step):
+                x = with_one(x)
+                along = x @ step
+                return -c * along @ slope((y - x @ theta)[:, None] - along[:, None] * LENGTHS, eps, delta)
+
+            rising = (batch_sums(train, size - 1, len(LENGTHS), slopes)
+                      + (penalised * step) @ theta + LENGTHS * ((penalised * step) @ step))
+            # The slope never falls along the step: go to where it crosses zero.
+            after = int(np.argmax(rising > 0)) if (rising > 0).any() else 0
+            if after:
+                low, high = rising[after - 1], rising[after]
+                length = LENGTHS[after - 1] + (LENGTHS[after] - LENGTHS[after - 1]) * -low / (high - low)
+            else:
+                length = LENGTHS[-1] if rising[0] < 0 else 0.0
+            theta = theta + length * step
+            if np.abs(length * step).max() < 1e-13:
+                break
+        return theta
+
+    def _on_edge(self, train: DataFrame, theta: np.ndarray, delta: float) -> np.ndarray | None:
+        """The exact optimum if the rows in the zone are those on the tube edge."""
+        size, c, eps = len(theta), self.C, self.epsilon
+        beyond = F.abs(residual(theta)) - F.lit(eps)
+        most = 4 * size
+        rows = train.where((beyond > 0) & (beyond < delta)).select(SCALED, LABEL).limit(most + 1).collect()
+        if len(rows) > most:
+            return None  # a narrower zone is needed
+        if not rows:
+            return theta
+        x = with_one(np.array([r[0] for r in rows], float).reshape(len(rows), size - 1))
+        y = np.array([r[1] for r in rows], float)
+        side = np.sign(y - x @ theta)
+
+        def pull(x, y):
+            x = with_one(x)
+            r = y - x @ theta
+            return c * x.T @ (np.sign(r) * (np.abs(r) >= eps + delta))
+
+        k = len(rows)
+        system = np.zeros((size + k, size + k))
+        system[:size - 1, :size - 1] = np.eye(size - 1)
+        system[:size, size:] = -x.T
+        system[size:, :size] = x
+        right = np.concatenate([batch_sums(train, size - 1, size, pull), y - side * eps])
+        solved = np.linalg.lstsq(system, right, rcond=None)[0]
+        exact, force = solved[:size], solved[size:] * side
+        if np.abs(system @ solved - right).max() > 1e-8 or force.min() < -1e-8 or force.max() > c + 1e-8:
+            return None
+
+        def moved(x, y):
+            x = with_one(x)
+            r, new = y - x @ theta, y - x @ exact
+            outside, inside = np.abs(r) >= eps + delta, np.abs(r) <= eps
+            wrong = outside & (np.sign(r) * new < eps - 1e-9) | inside & (np.abs(new) > eps + 1e-9)
+            return np.array([wrong.sum()], float)
+
+        return exact if batch_sums(train, size - 1, 1, moved)[0] == 0 else None
 
     def fit(self, train: DataFrame, width: int, label_mean: float = 0.0) -> LinearModel:
-        evaluate = self._evaluator(train, width)
-        w, b = np.zeros(width), float(label_mean)
-        for delta in self.warm_deltas:
-            w, b = newton_stage(evaluate, w, b, delta, 30)
-        band = self.band
-        offset, sides, n_band = self._sides(train, width, w, b, band)
-        for _ in range(self.max_rounds):
-            while n_band > self.max_band_rows and band > 1e-6:
-                band /= 10
-                offset, sides, n_band = self._sides(train, width, w, b, band)
-            if n_band > self.max_band_rows:
-                break
-            x, y = self._band_rows(train, width, w, b, band)
-            w, b = local_exact(x, y, offset, self.C, self.epsilon, width, w, b)
-            new_offset, new_sides, n_band = self._sides(train, width, w, b, band)
-            if new_sides == sides and np.allclose(new_offset, offset, rtol=0, atol=1e-9):
-                return LinearModel(w, b)
-            offset, sides = new_offset, new_sides
-        delta = self.warm_deltas[-1]
-        while delta > self.delta_end:
-            delta = max(delta * 0.1, self.delta_end)
-            w, b = newton_stage(evaluate, w, b, delta, 100)
-        return LinearModel(w, b)
+        theta, delta = np.append(np.zeros(width), float(label_mean)), 1.0
+        while True:
+            theta = self._newton(train, theta, delta)
+            exact = self._on_edge(train, theta, delta) if delta < 1 else None
+            if exact is not None or delta <= self.least_delta:
+                theta = theta if exact is None else exact
+                return LinearModel(theta[:-1], float(theta[-1]))
+            delta /= 10

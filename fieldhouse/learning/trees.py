@@ -43,10 +43,9 @@ class TreeModel:
         return cls(loader.load(path))
 
 
-# Tree learners aggregate split statistics per partition; a few hundred
-# rows per task keeps every core busy on small inputs without creating
-# tiny tasks on large ones.
-MIN_ROWS_PER_TASK = 500
+# Bootstrap samples follow a row's partition and place, so both depend on the
+# row's values alone: a fit is the same on any cluster.
+PARTITIONS = 16
 
 
 def node_memory_mb(train: DataFrame) -> int:
@@ -56,11 +55,9 @@ def node_memory_mb(train: DataFrame) -> int:
 
 
 def _vectors(train: DataFrame) -> DataFrame:
-    """Training vectors spread over enough partitions to use the cores."""
-    rows = train.count()
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    tasks = max(1, min(cores, rows // MIN_ROWS_PER_TASK))
-    return train.select(array_to_vector(SCALED).alias(VECTOR), LABEL).repartition(tasks).persist()
+    """Training vectors, dealt and ordered by their values."""
+    dealt = train.select(SCALED, LABEL).repartition(PARTITIONS, SCALED, LABEL).sortWithinPartitions(LABEL, SCALED)
+    return dealt.select(array_to_vector(SCALED).alias(VECTOR), LABEL).persist()
 
 
 @dataclass

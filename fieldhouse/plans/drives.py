@@ -224,3 +224,34 @@ def scoring_by_field_position(spark: SparkSession, root: str) -> DataFrame:
     )
     return agg.select("season", "start_band", "drives", "scoring_drives",
                       ratio(F.col("scoring_drives"), F.col("drives")).alias("scoring_rate"), "avg_yards")
+
+
+def game_box_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Game log: what each team did, and allowed, against each opponent in every game."""
+    latest = latest_drives(read_drives(spark, root), ("drive_id", "season", "game_id", "week", "offense", "defense",
+                                                      "scoring", "plays", "yards", "elapsed", "fetched_at"))
+    sides = latest.groupBy("season", "game_id", "offense", "defense").agg(
+        F.max("week").alias("week"),
+        F.count(F.lit(1)).alias("drives"),
+        F.count(F.when(F.col("scoring"), 1)).alias("scoring_drives"),
+        F.sum("plays").alias("plays"),
+        F.sum("yards").alias("yards"),
+        F.sum(clock_seconds(F.col("elapsed"))).cast("bigint").alias("possession_seconds"),
+    )
+    own = ("drives", "scoring_drives", "plays", "yards", "possession_seconds")
+    allowed = ("drives", "scoring_drives", "yards")
+    nothing = F.lit(None).cast("bigint")
+
+    def line(team: str, opponent: str, attacks: bool) -> F.Column:
+        return F.struct(F.col(team).alias("team"), F.col(opponent).alias("opponent"),
+                        *[(F.col(c) if attacks else nothing).alias(c) for c in own],
+                        *[(nothing if attacks else F.col(c)).alias(f"opponent_{c}") for c in allowed])
+
+    # Each side's totals count for the offense and, as allowed, for the defense.
+    lines = sides.select("season", "game_id", "week",
+                         F.inline(F.array(line("offense", "defense", True), line("defense", "offense", False))))
+    values = [*own, *(f"opponent_{c}" for c in allowed)]
+    merged = lines.groupBy("season", "game_id", "team", "opponent").agg(
+        F.max("week").alias("week"), *[F.max(c).alias(c) for c in values])
+    return merged.select("season", "game_id", "week", "team", "opponent",
+                         *[F.coalesce(c, F.lit(0)).alias(c) if c.endswith("drives") else F.col(c) for c in values])

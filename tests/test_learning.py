@@ -177,3 +177,10 @@ def test_any_mllib_regressor_can_compete(spark):
     model = MLlibRegressor(DecisionTreeRegressor(maxDepth=3), "Decision Tree").fit(df, x.shape[1])
     pred = predictions(model, df)
     assert np.mean((pred - y) ** 2) < np.var(y)
+
+
+def test_fits_do_not_depend_on_the_partitions(spark):
+    x, y = planted(n=200, p=4, seed=6)
+    for est, within in ((LinearSVR(), 1e-8), (MLPRegressor(hidden=(8, 4)), 1e-4), (RandomForest(trees=5, max_depth=5), 1e-9)):
+        one, many = (frame(spark, x, y, parts) for parts in (1, 7))
+        np.testing.assert_allclose(predictions(est.fit(one, 4), one), predictions(est.fit(many, 4), one), atol=within)
