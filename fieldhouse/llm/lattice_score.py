@@ -8,6 +8,7 @@ text is its words followed by an end mark.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -40,19 +41,23 @@ class Pieces(NamedTuple):
 @lru_cache(2)
 def load_pieces(path: str) -> Pieces:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
-    spelled: dict[int, int] = {}
-    for i in range(model.get_piece_size()):
-        text = model.id_to_piece(i)
-        if model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or text != text.lower():
-            continue
-        value = np.zeros(1, np.uint64)
-        for n, char in enumerate(text, 1):
-            value = mix(value * _STEP + np.uint64(ord(char)))
-            spelled.setdefault(int(value[0]), -1)
-            if n == len(text):
-                spelled[int(value[0])] = i
-    hashes = np.array(sorted(spelled), np.uint64)
-    return Pieces(hashes, np.array([spelled[int(h)] for h in hashes], np.int64), model.get_piece_size())
+    texts = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    usable = [i for i, text in enumerate(texts) if text == text.lower()
+              and not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    chars = np.frombuffer("".join(texts[i] for i in usable).encode("utf-32-le"), np.uint32).astype(np.uint64)
+    lengths = np.array([len(texts[i]) for i in usable])
+    starts, number = offsets(lengths)[:-1], np.array(usable)
+    value, found = np.zeros(len(usable), np.uint64), []
+    for step in range(lengths.max()):
+        longer = lengths > step
+        starts, number, lengths = starts[longer], number[longer], lengths[longer]
+        value = mix(value[longer] * _STEP + chars[starts + step])
+        found.append((value, np.where(lengths == step + 1, number, -1)))
+    value, number = (np.concatenate(x) for x in zip(*found))
+    hashes, place = np.unique(value, return_inverse=True)
+    piece = np.full(len(hashes), -1)
+    np.maximum.at(piece, place, number)  # a whole piece wins over a beginning
+    return Pieces(hashes, piece, len(texts))
 
 
 class Lattice(NamedTuple):
@@ -104,7 +109,7 @@ def lattice(words: list[bytes], pieces: Pieces) -> Lattice:
 def _recursion(source: np.ndarray, target: np.ndarray, weight: np.ndarray, level: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Log sum of all paths' weights to each node, level by level."""
     out = start.copy()
-    order = np.lexsort((target, level))
+    order = np.argsort(level * len(start) + target)  # by level, then target
     source, target, weight = source[order], target[order], weight[order]
     cuts = np.flatnonzero(np.append(True, np.diff(level[order]) != 0)).tolist() + [len(order)]
     for a, b in zip(cuts[:-1], cuts[1:]):
@@ -188,6 +193,17 @@ def learn_pieces(counts: DataFrame, n_texts: int, model_path: str, iterations: i
     return log_p
 
 
+def with_scores(counts: DataFrame, model_path: str, log_p: np.ndarray) -> DataFrame:
+    """Words and counts with each word's score."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = word_scores(batch.column("word").to_pylist(), load_pieces(model_path), log_p)
+            yield pa.RecordBatch.from_arrays([*batch.select(["word", "n"]).columns, pa.array(scores)], ["word", "n", "score"])
+
+    return counts.mapInArrow(run, "word binary, n long, score double")
+
+
 def score(docs: DataFrame, training: Column, model_path: str, id_column: str = "doc_id") -> DataFrame:
     """Id, token counts and log10 probabilities of every row's whole text.
 
@@ -204,17 +220,20 @@ def score(docs: DataFrame, training: Column, model_path: str, id_column: str = "
     n_words, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     all_tokens, distinct_tokens = n_words + n_texts, n_distinct + (n_texts > 0)
     log_p = learn_pieces(counts, n_texts, model_path)
-    held = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()
-    rarest = held[-1]["n"] if held else 0
-    shared = spark.sparkContext.broadcast(({bytes(r["word"]): r["n"] for r in held}, log_p))
+    held = with_scores(counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS), model_path, log_p).collect()
+    rarest = min((r["n"] for r in held), default=0)
+    shared = spark.sparkContext.broadcast(({bytes(r["word"]): (r["n"], r["score"]) for r in held}, log_p))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         known, log_p = shared.value
         words = split_words(text_bytes(batch), lower=True)
         n = batch.num_rows
         text = text_of_word(words)
-        seen = np.fromiter((known.get(w, 0) for w in words.distinct), np.int64, len(words.distinct))
-        scores = word_scores(words.distinct, load_pieces(model_path), log_p)
+        found = [known.get(w, (0, 0.0)) for w in words.distinct]
+        seen = np.fromiter((n for n, _ in found), np.int64, len(found))
+        scores = np.fromiter((x for _, x in found), float, len(found))
+        new = np.flatnonzero(seen == 0)
+        scores[new] = word_scores([words.distinct[i] for i in new], load_pieces(model_path), log_p)
         is_held = seen[words.codes] > 0
         held_sum = np.bincount(text, np.log10(seen + 1.0)[words.codes], n) + np.log10(n_texts + 1)
         held_known = np.bincount(text[is_held], minlength=n) + (n_texts > 0)
