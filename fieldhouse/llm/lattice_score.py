@@ -25,17 +25,28 @@ CHUNK_WORDS = 30_000
 #: Most frequent words whose counts every task holds; the others are joined.
 HELD_WORDS = 200_000
 ITERATIONS = 4
+INDEX_BITS = 18
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Pieces(NamedTuple):
     """Hashes of all beginnings of pieces, ascending, with the piece that each
     spells in full or -1. Two more numbers stand for an unknown character and
-    the end of a text."""
+    the end of a text. `first` has the first place for each value of a hash's
+    highest INDEX_BITS bits."""
 
     hashes: np.ndarray
     piece: np.ndarray
     size: int
+    first: np.ndarray
+    longest: int  # most hashes that share those bits
+
+    def places(self, value: np.ndarray) -> np.ndarray:
+        """Place of the first hash that is not below each value, or the last place."""
+        spot = self.first[value >> np.uint64(64 - INDEX_BITS)]
+        for _ in range(self.longest):
+            spot = np.minimum(spot + (self.hashes[spot] < value), len(self.hashes) - 1)
+        return spot
 
 
 @lru_cache(2)
@@ -57,7 +68,9 @@ def load_pieces(path: str) -> Pieces:
     hashes, place = np.unique(value, return_inverse=True)
     piece = np.full(len(hashes), -1)
     np.maximum.at(piece, place, number)  # a whole piece wins over a beginning
-    return Pieces(hashes, piece, len(texts))
+    heads = np.arange(1 << INDEX_BITS, dtype=np.uint64) << np.uint64(64 - INDEX_BITS)
+    first = np.minimum(np.searchsorted(hashes, heads), len(hashes) - 1)
+    return Pieces(hashes, piece, len(texts), first, int(np.diff(first, append=len(hashes)).max()))
 
 
 class Lattice(NamedTuple):
@@ -86,7 +99,7 @@ def lattice(words: list[bytes], pieces: Pieces) -> Lattice:
     while len(at):
         value = mix(value * _STEP + chars[at + step])
         step += 1
-        spot = np.minimum(np.searchsorted(pieces.hashes, value), len(pieces.hashes) - 1)
+        spot = pieces.places(value)
         hit = pieces.hashes[spot] == value
         piece = np.where(hit, pieces.piece[spot], -1)
         whole = piece >= 0
