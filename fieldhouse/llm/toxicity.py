@@ -16,6 +16,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fieldhouse.llm.batches import map_slices, mix
 
@@ -79,20 +80,28 @@ def hash_word(word: str) -> int:
     return value
 
 
+def _with_family(docs: DataFrame) -> DataFrame:
+    """Add the family of each text, a number that near copies mostly share."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        families = pa.array([_family(fold(text or "")) for text in batch.column("text").to_pylist()], pa.int64())
+        return pa.RecordBatch.from_arrays([*batch.columns, families], [*batch.schema.names, "family"])
+
+    return map_slices(docs, run, StructType([*docs.schema.fields, StructField("family", LongType())]))
+
+
 def _found_terms(docs: DataFrame, wanted: set[str] | None) -> DataFrame:
     """Per term the families of documents that hold it (any term, or those wanted)."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        families, terms = [], []
+        terms = []
         for text in batch.column("text").to_pylist():
-            folded = fold(text or "")
-            families.append(_family(folded))
-            found = _terms(folded)
+            found = _terms(fold(text or ""))
             terms.append(list(found if wanted is None else found & wanted))
-        return pa.RecordBatch.from_arrays([pa.array(families, pa.int64()), pa.array(terms, pa.list_(pa.string()))],
+        return pa.RecordBatch.from_arrays([batch.column("family"), pa.array(terms, pa.list_(pa.string()))],
                                           ["family", "terms"])
 
-    found = map_slices(docs.select("text"), run, "family long, terms array<string>")
+    found = map_slices(docs.select("family", "text"), run, "family long, terms array<string>")
     return (found.select("family", F.explode("terms").alias("term"))
             .groupBy("term").agg(F.count_distinct("family").alias("families")))
 
@@ -101,16 +110,16 @@ def learn(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", label:
           max_rows: int = TRAINING_ROWS, min_weight: float = 3.0) -> Lexicon:
     """Learn from at most max_rows labelled documents, chosen by a hash of the id.
 
-    A term counts once for all near copies of a text, and must occur in one in
-    a hundred toxic texts (three at least). Without toxic labels the lexicon is
+    Near copies count as one text, for terms and for totals. A term must occur
+    in one in a hundred toxic texts (three at least). Without toxic labels the lexicon is
     empty and every score is 0.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col(id_column).isNotNull())
               .groupBy(F.col(id_column).alias("_id")).agg(F.max(label).alias("_toxic"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_rows))
-    sample = (docs.select(F.col(id_column).alias("_id"), F.col("text").cast("string").alias("text"))
-              .join(F.broadcast(chosen), "_id").checkpoint())
-    sizes = {r["_toxic"]: r["count"] for r in sample.groupBy("_toxic").count().collect()}
+    sample = _with_family(docs.select(F.col(id_column).alias("_id"), F.col("text").cast("string").alias("text"))
+                          .join(F.broadcast(chosen), "_id")).checkpoint()
+    sizes = {r["_toxic"]: r["n"] for r in sample.groupBy("_toxic").agg(F.count_distinct("family").alias("n")).collect()}
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     toxic, clean = sample.where("_toxic = 1"), sample.where("_toxic = 0")
     support = max(3, n_toxic // 100)
