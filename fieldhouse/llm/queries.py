@@ -9,8 +9,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from fieldhouse.llm import (
-    balanced_shards, decontamination, lattice_score, near_duplicates, piece_encoding, quality_votes, secret_scan,
-    toxicity, warc,
+    balanced_shards, decontamination, lattice_score, merkle_manifest, near_duplicates, piece_encoding, quality_votes,
+    secret_scan, source_divergence, source_mixture, toxicity, warc,
 )
 from fieldhouse.session import checkpoint_root
 
@@ -89,3 +89,23 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", of_kind(0).alias("n_assign"), of_kind(1).alias("n_access"), of_kind(2).alias("n_hex"),
         F.sha2(secret_scan.spelled(fixed).cast("binary"), 256).alias("base_sha256"),
         secret_scan.spelled(F.col("spans")).alias("spans"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each two sources of a language differ, and each source's typical terms."""
+    return source_divergence.divergence(_table(spark, folder, "documents"))
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Words taken from each document when the sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    return source_mixture.taken_words(
+        _table(spark, folder, "documents"), lambda names: {name: i % 3 + 1 for i, name in enumerate(names)})
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest proof per document, checked with a wrong n_chars in every seventh."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    leaf = merkle_manifest.record_digest([F.col(c) for c in columns])
+    wrong = merkle_manifest.record_digest([F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns])
+    changed = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    return merkle_manifest.proofs(_table(spark, folder, "documents"), leaf, F.when(changed, wrong).otherwise(leaf))
