@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import drives, features, forecast, ingest, modeling, quality, refresh, seasons
+from .plans import drives, features, forecast, ingest, modeling, quality, ratings, refresh, seasons
 from .streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -30,11 +30,14 @@ JOBS: dict[str, Job] = {
     "defense_drive_summary_by_team_season": drives.defense_drive_summary_by_team_season,
     "scoring_by_field_position": drives.scoring_by_field_position,
     "game_box_scores": drives.game_box_scores,
+    "opponent_adjusted_ratings": ratings.opponent_adjusted_ratings,
+    "strength_of_schedule": ratings.strength_of_schedule,
     "ingest_team_records": ingest.ingest_team_records,
     "ingest_talent": ingest.ingest_talent,
     "ingest_recruiting": ingest.ingest_recruiting,
     "ingest_season_stats": ingest.ingest_season_stats,
     "ingest_advanced_stats": ingest.ingest_advanced_stats,
+    "load_fetched_drives": ingest.load_fetched_drives,
     "refresh_all_feeds": refresh.refresh_all_feeds,
     "season_stats_pivot": features.season_stats_pivot,
     "composite_team_season_basic": features.composite_team_season_basic,
@@ -77,6 +80,7 @@ JOBS: dict[str, Job] = {
     "win_ratio_baseline_predictions": modeling.win_ratio_baseline_predictions,
     "win_ratio_best_predictions": modeling.win_ratio_best_predictions,
     "predict_with_named_model": modeling.predict_with_named_model,
+    "best_model_feature_importance": modeling.best_model_feature_importance,
     "feature_correlations_with_win_ratio": modeling.feature_correlations_with_win_ratio,
     "next_season_win_forecast": forecast.next_season_win_forecast,
     "forecast_backtest_by_season": forecast.forecast_backtest_by_season,

@@ -41,6 +41,15 @@ FEED_OBJECT_DDL = {
     "stats": "season BIGINT, team STRING, conference STRING, statName STRING, statValue STRING",
 }
 
+# One drive as the service delivers it; a clock holds minutes and seconds.
+CLOCK = "MAP<STRING, BIGINT>"
+DRIVE_OBJECT_DDL = (
+    "drive_id STRING, week BIGINT, game_id BIGINT, drive_number BIGINT, offense STRING, "
+    "offense_conference STRING, defense STRING, defense_conference STRING, start_period BIGINT, "
+    "start_yardline BIGINT, plays BIGINT, yards BIGINT, drive_result STRING, scoring BOOLEAN, "
+    f"start_time {CLOCK}, end_time {CLOCK}, elapsed {CLOCK}"
+)
+
 # Columns of an advanced-statistics object that are not metrics.
 ADVANCED_KEYS = ("season", "team", "conference")
 

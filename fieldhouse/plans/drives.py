@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .. import config
 from ..functions.columns import clock_complete, clock_seconds, ratio
 from ..operators.reshape import latest_versions, share_of_group, top_k_per_group
-from ..session import source_scope, table_path
-from ..sources.sinks import store
+from ..session import path_exists, source_scope, table_path
+from ..sources.sinks import read_stored, store
 from ..sources.tables import read_drives
-from ..sources.versioned import VersionedTable
 from .feeds import drive_rows
 
 DRIVE_COLUMNS = (
@@ -58,11 +57,11 @@ def drive_latest_version(spark: SparkSession, root: str) -> DataFrame:
     latest-version rule, so rerunning (or running after a stop) converges
     to the same table.
     """
-    table = VersionedTable(spark, table_path(spark, f"drives_current-{source_scope(root)}"))
-    incoming = read_drives(spark, root).select(*DRIVE_COLUMNS)
-    stored = table.read()
-    merged = incoming if stored is None else incoming.unionByName(stored.select(*DRIVE_COLUMNS))
-    return table.commit(latest_drives(merged))
+    name = f"drives_current-{source_scope(root)}"
+    drives = read_drives(spark, root).select(*DRIVE_COLUMNS)
+    if path_exists(spark, table_path(spark, name)):
+        drives = drives.unionByName(read_stored(spark, name))
+    return store(spark, latest_drives(drives), name)
 
 
 def drive_summary_by_team_season(spark: SparkSession, root: str) -> DataFrame:

@@ -14,6 +14,8 @@ from .. import config
 from ..functions.columns import split_clocks
 from ..functions.nested import expand_structs
 from ..sources import responses as R
+from ..sources.schema import variants
+from ..sources.sinks import read_stored
 from ..sources.tables import read_drives, read_responses
 
 
@@ -52,7 +54,7 @@ def advanced_objects(responses: DataFrame) -> DataFrame:
     read later without re-parsing text.
     """
     current = R.current_responses(responses)
-    return R.object_texts(current).select(F.try_parse_json("obj").alias("v"))
+    return variants(R.object_texts(current).select("obj"))
 
 
 def advanced_metric(path: str):
@@ -85,6 +87,13 @@ def drive_rows(drives: DataFrame) -> DataFrame:
     )
 
 
+def delivered_drive_rows(responses: DataFrame) -> DataFrame:
+    """Drives from the service's answers, one JSON array of drive objects per
+    season, in the stored drive layout. The season is the requested one."""
+    objects = F.from_json("body", f"ARRAY<STRUCT<{config.DRIVE_OBJECT_DDL}>>")
+    return drive_rows(R.current_responses(responses).select("season", "fetched_at", F.inline(objects)))
+
+
 class Feeds:
     """Lazy access to the landed tables under one folder."""
 
@@ -115,3 +124,32 @@ class Feeds:
 
     def advanced_variants(self) -> DataFrame:
         return advanced_objects(self.responses("advanced"))
+
+
+class StoredFeeds:
+    """The stored feed tables, with the same rows as ``Feeds`` gives for the
+    responses they were loaded from."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+
+    def _table(self, feed: str) -> DataFrame:
+        return read_stored(self.spark, config.TABLES[feed])
+
+    def records(self) -> DataFrame:
+        return self._table("records")
+
+    def talent(self) -> DataFrame:
+        return self._table("talent")
+
+    def recruiting(self) -> DataFrame:
+        return self._table("recruiting")
+
+    def stats(self) -> DataFrame:
+        return self._table("stats")
+
+    def advanced(self, paths: tuple[str, ...] = config.ADVANCED_COMPOSITE_PATHS, dotted: bool = True) -> DataFrame:
+        """A metric that no response delivered is null."""
+        stored = self._table("advanced")
+        metric = lambda p: F.col(f"`{p}`") if p in stored.columns else F.lit(None).cast("double")
+        return stored.select(*config.ADVANCED_KEYS, *(metric(p).alias(p if dotted else config.flat_name(p)) for p in paths))

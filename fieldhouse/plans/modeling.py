@@ -44,11 +44,14 @@ class ModelingRun:
     """Inputs, split, scaler and fitted candidates of one modelling run."""
 
     def __init__(self, spark: SparkSession, root: str, as_of_year: int = config.DEFAULT_AS_OF_YEAR,
-                 extended: bool = True):
+                 extended: bool = True, stored: DataFrame | None = None):
+        """``stored`` is a feature table to use in place of one built from the
+        responses under ``root``."""
         self.spark = spark
         self.root = root
         self.as_of_year = as_of_year
         self.extended = extended
+        self.stored = stored
         self.names = config.EXTENDED_FEATURES if extended else config.BASIC_FEATURES
         self.width = len(self.names)
         self._models: dict[str, object] = {}
@@ -68,7 +71,9 @@ class ModelingRun:
     @cached_property
     def table(self) -> DataFrame:
         """Zero-filled feature table rows with positive talent, built once per
-        set of input files and kept beside the run's fitted models."""
+        set of input files."""
+        if self.stored is not None:
+            return self._keep(D.zero_filled(self.stored))
         kind = "extended" if self.extended else "basic"
         return self.store.dataset(f"features_{kind}",
                                   lambda: D.zero_filled(features(Feeds(self.spark, self.root), self.extended)))
@@ -122,19 +127,26 @@ class ModelingRun:
                f"|{code_fingerprint()}")
         return ModelStore(self.spark, key)
 
+    @cached_property
+    def models(self) -> ModelStore:
+        """Fitted models belong to the values of the feature table, wherever it
+        comes from: the key sums the hashes of all its rows."""
+        count, total = self.table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*self.table.columns).cast("decimal(38,0)"))).first()
+        return ModelStore(self.spark, f"{count}|{total}|{self.as_of_year}|{self.extended}|{D.SPLIT_SEED}|{code_fingerprint()}")
+
     def fitted(self, name: str):
         """The named candidate fitted on the training split (stored and reused)."""
         with self._lock:
             if name in self._models:
                 return self._models[name]
         est = by_name(name)
-        model = self.store.load(est)
+        model = self.models.load(est)
         if model is None:
             if isinstance(est, LinearSVR):
                 model = est.fit(self.train_z, self.width, label_mean=self._label_mean())
             else:
                 model = est.fit(self.train_z, self.width)
-            self.store.save(est, model)
+            self.models.save(est, model)
         with self._lock:
             self._models.setdefault(name, model)
             return self._models[name]
@@ -144,7 +156,7 @@ class ModelingRun:
         small Spark jobs, so running them side by side keeps the cluster
         busy while one fit waits on its driver-side step."""
         # Build the shared inputs once, before the threads start.
-        _ = (self.train_z, self.store)
+        _ = (self.train_z, self.models)
         names = [est.name for est in candidates()]
         if workers is None:
             workers = max(1, min(MAX_FIT_WORKERS, executor_heap_mb(self.spark) // HEAP_MB_PER_FIT))
@@ -186,7 +198,7 @@ class ModelingRun:
             scored = [(est.name, self.test_predictions(est.name)) for est in candidates()]
             return self._board(scored).coalesce(1)
 
-        return self.store.dataset("leaderboard", build)
+        return self.models.dataset("leaderboard", build)
 
     def best(self) -> DataFrame:
         return choose_best(self.leaderboard())
@@ -294,20 +306,20 @@ def _prediction_table(run: ModelingRun, name: str, columns: tuple[str, ...]) ->
     return scored.select(*columns, config.PREDICTION_COLUMN)
 
 
-def win_ratio_baseline_predictions(spark: SparkSession, root: str,
-                                   as_of_year: int = config.DEFAULT_AS_OF_YEAR) -> DataFrame:
+def win_ratio_baseline_predictions(spark: SparkSession, root: str, as_of_year: int = config.DEFAULT_AS_OF_YEAR,
+                                   stored: DataFrame | None = None) -> DataFrame:
     """Least squares on the basic features; holdout predictions stored with
     the holdout's basic features (and a header-less CSV copy)."""
-    run = ModelingRun(spark, root, as_of_year, extended=False)
+    run = ModelingRun(spark, root, as_of_year, extended=False, stored=stored)
     out = _prediction_table(run, "Linear Regression", config.BASIC_FEATURE_TABLE)
     return store(spark, out, config.TABLES["predictions"], csv=True)
 
 
-def win_ratio_best_predictions(spark: SparkSession, root: str,
-                               as_of_year: int = config.DEFAULT_AS_OF_YEAR) -> DataFrame:
+def win_ratio_best_predictions(spark: SparkSession, root: str, as_of_year: int = config.DEFAULT_AS_OF_YEAR,
+                               stored: DataFrame | None = None) -> DataFrame:
     """The winning candidate's holdout predictions stored with the extended
     holdout features (and a header-less CSV copy)."""
-    run = ModelingRun(spark, root, as_of_year)
+    run = ModelingRun(spark, root, as_of_year, stored=stored)
     out = _prediction_table(run, run.best_name(), config.EXTENDED_FEATURE_TABLE)
     return store(spark, out, config.TABLES["predictions"], csv=True)
 
@@ -319,6 +331,21 @@ def predict_with_named_model(spark: SparkSession, root: str, model: str = "Linea
     return run.holdout_predictions(model).select(*OUTPUT_KEYS, "prediction")
 
 
+def best_model_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """How much the winner's test error grows when a feature has its training mean in every row."""
+    run = ModelingRun(spark, root)
+    name = run.best_name()
+    # Scaled features have the mean 0. Variant 0 leaves the row as it is.
+    variants = run.test_z.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(run.width)))).withColumn(
+        D.SCALED, F.transform(D.SCALED, lambda z, i: F.when(i + 1 == F.col("variant"), 0.0).otherwise(z)))
+    error = F.avg(F.pow(F.col(config.LABEL) - F.col("prediction"), 2))
+    errors = {r["variant"]: r["mse"] for r in run.predict(name, variants).groupBy("variant").agg(error.alias("mse")).collect()}
+    base = errors.get(0)
+    rows = [(n, name, base, errors.get(i)) for i, n in enumerate(run.names, start=1)]
+    return spark.createDataFrame(rows, "feature string, model string, base_mse double, without_mse double").withColumn(
+        "importance", F.col("without_mse") - F.col("base_mse"))
+
+
 def feature_correlations_with_win_ratio(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of each feature with the win ratio over the history."""
     run = ModelingRun(spark, root)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from .. import config
 from ..functions.nested import normalized
 from ..sources import responses as R
-from ..sources.schema import key_path_counts
+from ..sources.schema import key_path_counts, variants
 from .features import stats_wide
 from .feeds import Feeds
 
@@ -43,7 +43,7 @@ def infer_feed_schema(spark: SparkSession, root: str) -> DataFrame:
     frames = []
     for feed in config.RESPONSE_FEEDS:
         current = R.current_responses(feeds.responses(feed))
-        frames.append(R.object_texts(current).select(F.lit(feed).alias("feed"), F.try_parse_json("obj").alias("v")))
+        frames.append(variants(R.object_texts(current).select(F.lit(feed).alias("feed"), "obj")))
     objects = frames[0]
     for frame in frames[1:]:
         objects = objects.unionByName(frame)

@@ -17,15 +17,20 @@ from pyspark.sql import Column, DataFrame, functions as F
 from ..config import FEED_OBJECT_DDL, RESPONSE_FEEDS
 
 REQUEST_KEYS = ("season", "request_params")
+#: A number put after a body to see whether the parser gets there.
+AFTER_BODY = 8_402_719_365_017
 
 
 def array_length(body: Column) -> Column:
-    """Number of elements when ``body`` is a JSON array, else NULL.
+    """Number of elements when the whole of ``body`` is one JSON array, else NULL.
 
-    Malformed or truncated text, text after the array, a lone object, ``null``
-    and empty text all give NULL, so this doubles as the "is a JSON array" test.
+    Malformed or truncated text, text after the array, a second array, a lone
+    object, ``null`` and empty text all give NULL, so this doubles as the "is a
+    JSON array" test. The parser stops after the first value; so that all of the
+    body is read, it also has to parse as the first of two elements.
     """
-    return F.when(body.rlike(r"\]\s*$"), F.json_array_length(body))
+    whole = F.get_json_object(F.concat(F.lit("["), body, F.lit(f",{AFTER_BODY}]")), "$[1]") == str(AFTER_BODY)
+    return F.when(whole, F.json_array_length(body))
 
 
 def usable(status: Column, body: Column) -> Column:

@@ -13,6 +13,13 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from ..session import checkpoint_root
 
 
+def variants(objects: DataFrame, column: str = "obj") -> DataFrame:
+    """JSON objects as VARIANT values in a column ``v``. Where an object repeats a
+    key, the last value counts; Spark would refuse the object otherwise."""
+    objects.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return objects.withColumn("v", F.try_parse_json(column)).drop(column)
+
+
 def json_type(value_schema) -> F.Column:
     """JSON type name from ``schema_of_variant`` of a value."""
     return (

@@ -1,14 +1,14 @@
 """Stored tables: whole-table replacement in Parquet (or any installed
 format) plus a header-less CSV copy.
 
-Writes go through Spark's commit protocol: a stopped job leaves no committed
-files, and running the same job again replaces the table as a whole, so a
-rerun after a stop gives the same stored table.
+A Parquet table is one partition, ``load=current``, that Spark replaces when the
+new files are complete: a load that is stopped leaves the old rows in place, and
+a table may be written from its own rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ..session import table_path
 
@@ -21,16 +21,22 @@ FORMAT_CONF = "fieldhouse.table.format"
 MAX_RECORDS_PER_FILE = 5_000_000
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: tuple[str, ...] = ()) -> None:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace the table at ``path`` with ``df``."""
-    writer = (
-        df.write.mode("overwrite")
-        .format(fmt)
-        .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+    writer = lambda rows: rows.write.mode("overwrite").format(fmt).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+    if fmt != "parquet":
+        writer(df).save(path)
+    elif df.isEmpty():  # no rows would replace no partition
+        writer(df.limit(0)).save(f"{path}/load=current")
+    else:
+        writer(df.withColumn("load", F.lit("current"))).option("partitionOverwriteMode", "dynamic").partitionBy("load").save(path)
+
+
+def read_stored(spark: SparkSession, name: str) -> DataFrame:
+    """The stored table ``name``, read lazily."""
+    fmt = spark.conf.get(FORMAT_CONF, "parquet")
+    path = table_path(spark, name)
+    return spark.read.parquet(f"{path}/load=current") if fmt == "parquet" else spark.read.format(fmt).load(path)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -39,14 +45,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", False).csv(path)
 
 
-def store(spark: SparkSession, df: DataFrame, name: str, csv: bool = False,
-          partition_by: tuple[str, ...] = ()) -> DataFrame:
+def store(spark: SparkSession, df: DataFrame, name: str, csv: bool = False) -> DataFrame:
     """Write ``df`` as the stored table ``name`` (and its CSV copy when asked)
     and return the stored table, read back lazily."""
-    path = table_path(spark, name)
-    fmt = spark.conf.get(FORMAT_CONF, "parquet")
-    write_table(df, path, fmt=fmt, partition_by=partition_by)
-    stored = spark.read.format(fmt).load(path)
+    write_table(df, table_path(spark, name), fmt=spark.conf.get(FORMAT_CONF, "parquet"))
+    stored = read_stored(spark, name)
     if csv:
         write_csv(stored, table_path(spark, name + "_csv"))
     return stored

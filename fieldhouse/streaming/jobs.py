@@ -6,14 +6,10 @@ keeps its progress in a checkpoint folder under the shared storage root
 (``availableNow``), so it can be scheduled like a batch job or left running
 with a processing-time trigger.
 
-Append jobs write through Spark's file sink, whose metadata log makes each
-micro-batch land exactly once. Drive upserts log each micro-batch's rows in
-a folder named by its batch id and read the current table as the latest
-version per drive over the log, so a batch writes only its own rows; small
-derived tables (totals, current responses) are committed as versions named
-by the batch id. A batch replayed after a stop logs the same rows into the
-same folder and is skipped by a derived table that already holds it, so a
-restart neither loses nor repeats output.
+All jobs append through Spark's file sink, whose metadata log makes each
+micro-batch land exactly once, so a restart neither loses nor repeats output.
+Where corrections replace earlier rows, the current rows are chosen from all that
+has landed, and the stored table is replaced once the stream has caught up.
 """
 
 from __future__ import annotations
@@ -24,11 +20,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from .. import config
 from ..operators.reshape import latest_versions
-from ..session import source_scope, stream_state_path, table_path
+from ..session import path_exists, source_scope, stream_state_path, table_path
 from ..sources import responses as R
+from ..sources.sinks import store
 from ..sources.tables import table_location
-from ..sources.changelog import ChangeLog
-from ..sources.versioned import VersionedTable
 from ..plans.feeds import drive_rows
 
 
@@ -86,54 +81,26 @@ def stream_feed_failures(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def _upsert_stream(spark: SparkSession, source: DataFrame, checkpoint: str, merge) -> None:
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    _run(source.writeStream.foreachBatch(each_batch), checkpoint)
-
-
 LATEST_COLUMNS = ("drive_id", "season", "offense", "yards", "drive_result", "scoring", "fetched_at")
 
 
-def _log_latest(log: ChangeLog, batch: DataFrame, batch_id: int, columns: tuple[str, ...]) -> DataFrame:
-    """Write the batch's latest version of each drive to the change log
-    (partitioned by season) and return those rows."""
-    incoming = latest_versions(batch.select(*columns), "drive_id", "fetched_at", list(columns)).select(*columns)
-    log.append(incoming, batch_id, partition_by=("season",))
-    log.maybe_compact(batch_id, lambda logged: _latest_of(logged, columns), partition_by=("season",))
-    return incoming
-
-
-def _latest_of(logged: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    logged = logged.withColumn("season", F.col("season").cast("bigint"))
-    return latest_versions(logged.select(*columns), "drive_id", "fetched_at", list(columns)).select(*columns)
+def _appended(spark: SparkSession, rows: DataFrame, root: str, name: str) -> DataFrame:
+    """Append the stream's new rows to the table ``name`` and return all of it."""
+    checkpoint, target = _paths(spark, root, name)
+    _run(rows.writeStream.format("parquet").option("path", target).outputMode("append"), checkpoint)
+    return spark.read.schema(rows.schema).parquet(target) if path_exists(spark, target) else spark.createDataFrame([], rows.schema)
 
 
-def current_from_log(log: ChangeLog, columns: tuple[str, ...]) -> DataFrame | None:
-    """Latest version of every logged drive."""
-    logged = log.read()
-    return None if logged is None else _latest_of(logged, columns)
+def _current_drives(spark: SparkSession, root: str) -> DataFrame:
+    """The latest version of each drive among all that have streamed in; the
+    order of arrival does not matter."""
+    delivered = _appended(spark, stream_source(spark, root, "drives").select(*LATEST_COLUMNS), root, "drive_versions")
+    return latest_versions(delivered, "drive_id", "fetched_at", LATEST_COLUMNS).select(*LATEST_COLUMNS)
 
 
 def stream_latest_drives(spark: SparkSession, root: str) -> DataFrame:
-    """Keep the current version of every drive, upserted by ``drive_id`` as
-    deliveries and corrections stream in. Each micro-batch logs only its own
-    rows; the current table is the latest logged version per drive, so a
-    version arriving after a later one never replaces it."""
-    checkpoint, target = _paths(spark, root, "latest_drives")
-    log = ChangeLog(spark, target + "/log")
-    _upsert_stream(spark, stream_source(spark, root, "drives"), checkpoint,
-                   lambda batch, batch_id: _log_latest(log, batch, batch_id, LATEST_COLUMNS))
-    current = current_from_log(log, LATEST_COLUMNS)
-    if current is None:
-        schema = stream_source(spark, root, "drives").select(*LATEST_COLUMNS).schema
-        return spark.createDataFrame([], schema)
-    return current
+    """Keep the current version of every drive as deliveries and corrections stream in."""
+    return store(spark, _current_drives(spark, root), f"latest_drives-{source_scope(root)}")
 
 
 def team_totals(latest: DataFrame) -> DataFrame:
@@ -145,57 +112,19 @@ def team_totals(latest: DataFrame) -> DataFrame:
 
 
 def stream_drive_totals_by_team_season(spark: SparkSession, root: str) -> DataFrame:
-    """Running per-offense season totals over current drive versions; a
-    correction replaces its drive's earlier contribution.
-
-    Each micro-batch logs its drives and commits the totals over the latest
-    version of every drive as a new version of the small totals table. The
-    latest version is chosen before anything is grouped, so a drive that moves
-    to another season leaves its old one.
-    """
-    checkpoint, target = _paths(spark, root, "drive_totals")
-    log = ChangeLog(spark, target + "/log")
-    totals_table = VersionedTable(spark, target + "/totals")
-    columns = ("drive_id", "season", "offense", "yards", "scoring", "fetched_at")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if totals_table.holds(batch_id):
-            return
-        _log_latest(log, batch, batch_id, columns)
-        totals_table.commit(team_totals(current_from_log(log, columns)), version=batch_id)
-
-    _upsert_stream(spark, stream_source(spark, root, "drives"), checkpoint, merge)
-    return totals_table.read()
+    """Per-offense season totals over current drive versions; a correction
+    replaces its drive's earlier contribution, also where it moves to another season."""
+    return store(spark, team_totals(_current_drives(spark, root)), f"drive_totals-{source_scope(root)}")
 
 
 def stream_current_responses(spark: SparkSession, root: str) -> DataFrame:
     """Per feed request, the current usable response (latest fetched, then
-    largest id) and its object count, upserted as re-fetches stream in."""
-    checkpoint, target = _paths(spark, root, "current_responses")
-    table = VersionedTable(spark, target)
+    largest id) and its object count, as re-fetches stream in."""
     keys = ["feed", *R.REQUEST_KEYS]
-
-    def latest(frame: DataFrame) -> DataFrame:
-        best = F.max(F.struct("fetched_at", "response_id", "objects")).alias("best")
-        return frame.groupBy(*keys).agg(best).select(
-            *keys, "best.response_id", "best.fetched_at", "best.objects")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.holds(batch_id):
-            return
-        usable = batch.select(*keys, "response_id", "fetched_at", "status",
-                              R.array_length(F.col("body")).alias("objects")) \
-            .where((F.col("status") == 200) & F.col("objects").isNotNull()) \
-            .drop("status")
-        stored = table.read()
-        merged = usable if stored is None else usable.unionByName(stored)
-        table.commit(latest(merged), version=batch_id)
-
-    _upsert_stream(spark, response_stream(spark, root), checkpoint, merge)
-    current = table.read()
-    if current is None:
-        schema = "feed string, season bigint, request_params string, response_id bigint, " \
-                 "fetched_at timestamp, objects bigint"
-        return spark.createDataFrame([], schema)
-    return current.select(*keys, F.col("response_id").cast("bigint"), "fetched_at",
-                          F.col("objects").cast("bigint"))
+    measured = response_stream(spark, root).select(
+        *keys, F.col("response_id").cast("bigint").alias("response_id"), "fetched_at", "status",
+        R.array_length(F.col("body")).cast("bigint").alias("objects"))
+    usable = measured.where((F.col("status") == 200) & F.col("objects").isNotNull()).drop("status")
+    best = F.max(F.struct("fetched_at", "response_id", "objects")).alias("best")
+    latest = _appended(spark, usable, root, "usable_responses").groupBy(*keys).agg(best)
+    return store(spark, latest.select(*keys, "best.response_id", "best.fetched_at", "best.objects"), f"current_responses-{source_scope(root)}")

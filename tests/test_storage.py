@@ -1,12 +1,14 @@
-"""Stored tables are replaced whole, CSV copies carry no header, and
-versioned tables follow their pointer."""
+"""Stored tables are replaced whole once their new rows are complete, and CSV
+copies carry no header."""
 
 import glob
 import os
 
+import pytest
+from pyspark.sql import functions as F
+
 from fieldhouse.session import table_path
-from fieldhouse.sources.sinks import store
-from fieldhouse.sources.versioned import VersionedTable
+from fieldhouse.sources.sinks import read_stored, store
 
 
 def test_store_replaces_table_and_writes_headerless_csv(spark):
@@ -18,35 +20,15 @@ def test_store_replaces_table_and_writes_headerless_csv(spark):
     assert lines == ["9"]
 
 
-def test_versioned_table_commits_and_reads_current(spark):
-    table = VersionedTable(spark, table_path(spark, "versioned_check"))
-    assert table.read() is None
-    table.commit(spark.createDataFrame([(1,)], "x int"))
-    table.commit(spark.createDataFrame([(2,)], "x int"))
-    assert [r.x for r in table.read().collect()] == [2]
-    table.commit(spark.createDataFrame([(3,)], "x int"), version=2)
-    assert [r.x for r in table.read().collect()] == [3]
-
-
-def test_change_log_compacts_and_keeps_latest(spark):
-    from pyspark.sql import functions as F
-
-    from fieldhouse.operators.reshape import latest_versions
-    from fieldhouse.sources.changelog import ChangeLog
-
-    log = ChangeLog(spark, table_path(spark, "changelog_check"), compact_every=2)
-
-    def latest(frame):
-        return latest_versions(frame.withColumn("season", F.col("season").cast("bigint")), "id", "ts")
-
-    batches = [[("a", 1, 2020, 10)], [("a", 3, 2020, 30), ("b", 1, 2021, 5)], [("a", 2, 2020, 20)]]
-    for batch_id, rows in enumerate(batches):
-        df = spark.createDataFrame(rows, "id string, ts int, season bigint, v int")
-        log.append(df, batch_id, partition_by=("season",))
-        log.maybe_compact(batch_id, latest, partition_by=("season",))
-    got = {r.id: r.v for r in latest(log.read()).collect()}
-    assert got == {"a": 30, "b": 5}
-    assert log._base() == 1
+def test_a_stopped_load_leaves_the_old_rows(spark):
+    store(spark, spark.range(3), "stopped_load")
+    stopped = spark.range(4).select(F.when(F.col("id") == 3, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store(spark, stopped, "stopped_load")
+    assert read_stored(spark, "stopped_load").count() == 3
+    # A table can be written from its own rows, and emptied.
+    assert store(spark, read_stored(spark, "stopped_load").where("id > 0"), "stopped_load").count() == 2
+    assert store(spark, spark.range(0), "stopped_load").count() == 0
 
 
 def test_drive_upsert_rerun_gives_the_same_table(spark):
