@@ -104,31 +104,44 @@ def vote(rule: str) -> Column:
 def fit_votes(counts: dict[tuple[int, ...], int], iterations: int = 200) -> dict[tuple[int, ...], float]:
     """Posterior probability of good quality per combination of votes.
 
-    Two hidden classes, votes independent within a class. Starts from the
-    majority of the votes and keeps every rule at least as likely to vote good
-    on good documents as on bad ones, so the classes cannot change places.
+    Two hidden classes, votes independent within a class. The fit starts from the
+    majority of the votes, from documents without a bad vote, and from each rule
+    alone, and the likeliest outcome counts: where bad documents are few, a single
+    start can end with all documents in one class. Every rule stays at least as
+    likely to vote good on good documents as on bad ones, so the classes cannot
+    change places.
     """
     patterns = np.array(sorted(counts), np.int64).reshape(len(counts), -1)
     weight = np.array([counts[tuple(p)] for p in patterns.tolist()], float)
-    balance = (patterns - 1).sum(axis=1)
-    good = 1 / (1 + np.exp(-2.0 * balance))
+    balance = np.column_stack([(patterns - 1).sum(axis=1), np.where((patterns == 0).any(axis=1), -1, 1), patterns - 1])
+    fits = [_maximise(patterns, weight, 1 / (1 + np.exp(-2.0 * start)), iterations) for start in balance.T]
+    _, good = max(fits, key=lambda fit: fit[0])
+    return dict(zip(map(tuple, patterns.tolist()), good.tolist()))
+
+
+def _maximise(patterns: np.ndarray, weight: np.ndarray, good: np.ndarray, iterations: int) -> tuple[float, np.ndarray]:
+    """Log likelihood and posteriors after expectation-maximisation from `good`."""
+    rules = range(patterns.shape[1])
     for _ in range(iterations):
         share = []
         for p in (good, 1 - good):
             mass = weight * p
-            votes = np.array([[mass[patterns[:, r] == v].sum() for v in range(3)] for r in range(patterns.shape[1])])
+            votes = np.array([[mass[patterns[:, r] == v].sum() for v in range(3)] for r in rules])
             share.append((votes + 1) / (votes.sum(axis=1, keepdims=True) + 3))
         ratio = np.log(share[0]) - np.log(share[1])
         ratio[:, 2] = np.maximum(ratio[:, 2], 0)
         ratio[:, 0] = np.minimum(ratio[:, 0], 0)
         ratio[:, 1] = 0  # an abstention says nothing
         prior = (weight @ good + 1) / (weight.sum() + 2)
-        odds = math.log(prior / (1 - prior)) + sum(ratio[r, patterns[:, r]] for r in range(patterns.shape[1]))
+        odds = math.log(prior / (1 - prior)) + sum(ratio[r, patterns[:, r]] for r in rules)
         new = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
         moved, good = np.abs(new - good).max(), new
         if moved < 1e-6:
             break
-    return dict(zip(map(tuple, patterns.tolist()), good.tolist()))
+    of_class = [sum(np.log(s[r, patterns[:, r]]) for r in rules) for s in share]
+    # The smoothing counts as evidence too, so that a class of hardly any documents does not win.
+    evidence = sum(np.log(s).sum() for s in share) + math.log(prior) + math.log(1 - prior)
+    return float(weight @ np.logaddexp(math.log(prior) + of_class[0], math.log(1 - prior) + of_class[1]) + evidence), good
 
 
 def failed_limits(min_words: int, max_repeat_percent: int) -> Column:
