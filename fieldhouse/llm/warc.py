@@ -22,6 +22,8 @@ from fieldhouse.llm.staging import staged
 
 #: Records closer than GAP bytes are fetched together, up to READ bytes at once.
 GAP, READ = 64 << 10, 8 << 20
+#: Bytes of archives that one task reads, about.
+TASK_BYTES = 4 << 20
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -32,15 +34,18 @@ def sha1_base32(payload: Column) -> Column:
 
 
 def with_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """page_id, url, payload, digest and refers_to: the smallest page_id with
-    an equal payload, null on that page itself and on payloads under least_bytes."""
+    """page_id, url, payload, digest and refers_to: of the rows with an equal payload,
+    all but the first refer to its page_id. The first has the smallest page_id; of
+    repeated rows it is one. Payloads under least_bytes refer to nothing, nor do
+    those of pages without ids."""
     rows = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"),
-                        F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload")) \
+                        F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary").alias("payload"),
+                        F.monotonically_increasing_id().alias("row")) \
         .withColumn("digest", sha1_base32(F.col("payload")))
-    shared = (rows.where(F.octet_length("payload") >= least_bytes).groupBy("digest")
-              .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
+    shared = (rows.where(F.octet_length("payload") >= least_bytes).where("page_id is not null").groupBy("digest")
+              .agg(F.min(F.struct("page_id", "row")).alias("first")))
     joined = rows.join(shared, "digest", "left")
-    refers = F.when((F.octet_length("payload") >= least_bytes) & ~F.col("first").eqNullSafe(F.col("page_id")), F.col("first"))
+    refers = F.when((F.octet_length("payload") >= least_bytes) & (F.col("first.row") != F.col("row")), F.col("first.page_id"))
     return joined.select("page_id", "url", "payload", "digest", refers.alias("refers_to"))
 
 
@@ -126,7 +131,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     Raises an error where a payload does not have the digest of its record.
     """
     kind = index.schema["page_id"].dataType.simpleString()
-    dealt = index.repartition("archive").sortWithinPartitions("archive", "offset").select("archive", "offset", "length", "page_id")
+    size = index.agg(F.sum("length")).first()[0] or 0
+    dealt = index.select("archive", "offset", "length", "page_id").repartitionByRange(size // TASK_BYTES + 1, "archive", "offset") \
+        .sortWithinPartitions("archive", "offset")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") \
