@@ -169,7 +169,8 @@ def divergence(docs: DataFrame, min_docs: int = 30, top_terms: int = 50) -> Data
         "lang", "source", "term", "number", share(F.col("n"), F.col("total"), F.col("kept")).alias("p"),
         share(F.col("lang_n"), F.col("lang_total"), F.col("kept")).alias("q"))
     rows = shares.groupBy("lang", "term").agg(F.sort_array(F.collect_list(F.struct("number", "p"))).alias("nodes")).select("lang", "nodes")
-    sums = tree_sums(rows.repartitionByRange("lang", "nodes").sortWithinPartitions("lang", "nodes"),
+    # Ranges are told apart by the first nodes alone, so that the driver samples little.
+    sums = tree_sums(rows.repartitionByRange("lang", F.slice("nodes", 1, 3)).sortWithinPartitions("lang", "nodes"),
                      {k: np.array(v, np.int64) for k, v in zeros.items()})
     other = groups.select("lang", F.col("source").alias("item"), F.col("number").alias("b"), F.col("zero").alias("zero_b"))
     pairs = groups.withColumnRenamed("number", "a").join(other, "lang").where("a != b").join(sums, ["lang", "a", "b"], "left")
