@@ -34,9 +34,10 @@ def unseen_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def masked_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put a mask in place of every secret and count the characters anew."""
     ratios = secret_scan.learn_ratios(secret_scan.labelled_samples(docs))
-    masked = secret_scan.find_secrets(docs, ratios).withColumn(
-        "text", secret_scan.masked(F.col("text"), F.col("spans")))
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # no name can clash with the spans
+    masked = secret_scan.masked(F.col("text"), F.col("spans"))
+    new = {"text": masked, "n_chars": F.char_length(masked).cast("long")}
+    return secret_scan.find_secrets(rows, ratios).select(*(new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
