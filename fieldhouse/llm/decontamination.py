@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, functions as F, types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from fieldhouse.llm.batches import gather, map_slices, offsets, split_words, text_bytes
+from fieldhouse.llm.batches import gather, map_slices, offsets, owners, text_bytes, word_hashes
 
 MARKS = b".,;:!?\"'()[]"
 BLOCK = 16
@@ -35,6 +35,8 @@ class Index(NamedTuple):
     item would give itself, so one threshold serves items of all lengths."""
 
     terms: dict[bytes, int]
+    hashes: np.ndarray  # of the terms, ascending
+    numbers: np.ndarray  # of the terms in that order
     starts: np.ndarray
     items: np.ndarray
     impacts: np.ndarray
@@ -80,7 +82,9 @@ def build_index(rows: list[tuple[object, str]]) -> Index:
     impact = impact / np.bincount(item, impact, len(rows))[item]
     n_blocks = -(-len(rows) // BLOCK)
     key, first = np.unique(term * n_blocks + item // BLOCK, return_index=True)
-    return Index(terms, offsets(df), item, impact, offsets(np.bincount(key // n_blocks, minlength=len(terms))),
+    hashes = word_hashes(list(terms))[0]
+    order = np.argsort(hashes)
+    return Index(terms, hashes[order], order, offsets(df), item, impact, offsets(np.bincount(key // n_blocks, minlength=len(terms))),
                  key % n_blocks, np.maximum.reduceat(impact, first), [i for i, _ in rows],
                  [shingles(plain_words(q.encode())) for q, _ in split],
                  [frozenset(plain_words(a.encode())) for _, a in split], int(lengths.max()))
@@ -103,40 +107,46 @@ def candidates(index: Index, passage: np.ndarray, term: np.ndarray, n: int, thre
         live = open_cells.reshape(-1, n_blocks).any(axis=1)[p]
         p, t = p[live], t[live]
         sizes = np.diff(index.starts)[t]
-        items, owner = gather(index.items, index.starts[t], sizes), np.repeat(p, sizes)
-        keep = open_cells[owner * n_blocks + items // BLOCK]
-        key, where = np.unique((owner * len(index.ids) + items)[keep], return_inverse=True)
-        score = np.bincount(where, gather(index.impacts, index.starts[t], sizes)[keep], len(key))
-        hit = score >= threshold
-        found.append((key[hit] // len(index.ids) + low, key[hit] % len(index.ids), score[hit]))
+        items = gather(index.items, index.starts[t], sizes)
+        cell = np.repeat(p, sizes) * n_blocks + items // BLOCK
+        keep = open_cells[cell]
+        # Open cells are numbered, so that scores lie in a table of their items alone.
+        number, opened = np.cumsum(open_cells) - 1, np.flatnonzero(open_cells)
+        score = np.bincount(number[cell[keep]] * BLOCK + items[keep] % BLOCK,
+                            gather(index.impacts, index.starts[t], sizes)[keep], len(opened) * BLOCK)
+        hit = np.flatnonzero(score >= threshold)
+        found.append((opened[hit // BLOCK] // n_blocks + low, opened[hit // BLOCK] % n_blocks * BLOCK + hit % BLOCK, score[hit]))
     return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 3
 
 
 def search(texts: list[bytes], index: Index, threshold: float, overlap: float) -> list[tuple[int, int, float, float, float]]:
     """Text, item, score, question and answer overlap of each item found."""
-    words = split_words(texts, lower=True)
-    known = np.array([index.terms.get(w.strip(MARKS), -1) for w in words.distinct], np.int64)
-    sizes = np.diff(words.starts)
+    hashes, starts = word_hashes(texts, MARKS)
+    near = np.minimum(np.searchsorted(index.hashes, hashes), len(index.hashes) - 1)
+    known = np.where(index.hashes[near] == hashes, index.numbers[near], -1)
+    sizes = np.diff(starts)
     # Passages twice as long as the longest item, half overlapping: each
     # occurrence of an item lies within one passage.
     stride = index.longest + 2
     per_text = np.maximum(1, -(-sizes // stride))
     base = offsets(per_text)
-    text = np.repeat(np.arange(len(texts)), sizes)
-    passage = base[text] + (np.arange(len(text)) - words.starts[text]) // stride
-    term = known[words.codes]
-    passage, term, text = passage[term >= 0], term[term >= 0], text[term >= 0]
+    spot = np.flatnonzero(known >= 0)
+    text, term = owners(starts)[spot], known[spot]
+    passage = base[text] + (spot - starts[text]) // stride
     also = passage > base[text]  # the word also closes the passage before
     n_terms = len(index.terms)
-    rows = np.unique(np.concatenate([passage, passage[also] - 1]) * n_terms + np.concatenate([term, term[also]]))
+    rows = np.sort(np.concatenate([passage, passage[also] - 1]) * n_terms + np.concatenate([term, term[also]]))
+    rows = rows[np.append(True, rows[1:] != rows[:-1])[:len(rows)]]
     found: dict[tuple[int, int], tuple[float, float, float]] = {}
     read: tuple = (None, frozenset(), frozenset())
+    split: tuple[int, list[bytes]] = (-1, [])
     for p, item, score in zip(*(x.tolist() for x in candidates(index, rows // n_terms, rows % n_terms, int(base[-1]), threshold))):
         if read[0] != p:
             t = int(np.searchsorted(base, p, "right")) - 1
-            start = int(words.starts[t]) + (p - int(base[t])) * stride
-            own = [words.distinct[c].strip(MARKS) for c in words.codes[start:min(start + 2 * stride, int(words.starts[t + 1]))]]
-            own = [w for w in own if w]
+            if split[0] != t:
+                split = (t, texts[t].lower().split())
+            start = (p - int(base[t])) * stride
+            own = [w for w in (w.strip(MARKS) for w in split[1][start:start + 2 * stride]) if w]
             read = (p, frozenset(own), frozenset(tuple(own[i:i + k]) for k in {min(SHINGLE, len(own))} for i in range(len(own) - k + 1)))
         question, answer = index.questions[item], index.answers[item]
         if question and len(next(iter(question))) < SHINGLE:
