@@ -9,6 +9,7 @@ taken for a secret. All of it is Spark SQL expressions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, functions as F
 
@@ -20,29 +21,56 @@ FORMS = [
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 ]
 CANDIDATE = r"[A-Za-z0-9+/_=-]{16,}"
+#: The second and third form with their least lengths.
+WITHIN = r"AKIA[A-Z0-9]{14,}|[0-9a-f]{16,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_=-"
 SPANS = "array<struct<start:int,kind:int,stop:int>>"
 MASK = "[SECRET]"
 
 
-def _places(text: Column, form: str, kind: int, group: int, least: int) -> Column:
-    """Spans of all matches, from the lengths of the matches and of the text between."""
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with the value computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """For each number what the numbers before it combine to, 0 for the first.
+
+    Numbers are combined within blocks and then over the blocks, each about the
+    square root of all long, since Spark copies an array to add to it.
+    """
+    def prefixes(block: Column) -> Column:
+        return F.aggregate(block, F.array(F.lit(0)), lambda s, x: F.concat(s, F.array(combine(F.element_at(s, -1), x))))
+
+    def of_blocks(all_values: Column) -> Column:
+        length = F.greatest(F.ceil(F.sqrt(F.size(all_values))), F.lit(1)).cast("int")
+        last = F.floor((F.size(all_values) - 1) / length).cast("int")
+        return F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: prefixes(F.slice(all_values, i * length + 1, length)))
+
+    def joined(blocks: Column) -> Column:
+        before = prefixes(F.transform(blocks, lambda b: F.element_at(b, -1)))
+        return F.flatten(F.zip_with(blocks, F.slice(before, F.lit(1), F.size(blocks)), lambda block, start: F.transform(
+            F.slice(block, F.lit(1), F.size(block) - 1), lambda x: combine(start, x))))
+
+    return _bound(_bound(values, of_blocks), joined)
+
+
+def _places(text: Column, form: str, kind: int, group: int, wanted: Callable[[Column], Column]) -> Column:
+    """Spans of the matches whose group is wanted, from the lengths of the matches
+    and of the text between."""
     nothing = F.array().cast(SPANS)
-    found = F.zip_with(F.regexp_extract_all(text, F.lit(form), F.lit(0)),
-                       F.regexp_extract_all(text, F.lit(form), F.lit(group)),
-                       lambda whole, part: F.struct(F.char_length(whole).alias("size"), F.char_length(part).alias("part")))
-    between = F.transform(F.split(text, form, -1), lambda x: F.char_length(x))
-    joined = F.filter(F.arrays_zip(between.alias("gap"), found.alias("match")), lambda x: x["match"].isNotNull())
+    found = F.zip_with(F.regexp_extract_all(text, F.lit(form), F.lit(0)), F.regexp_extract_all(text, F.lit(form), F.lit(group)),
+                       lambda whole, part: F.struct(F.char_length(whole).alias("size"), wanted(part).alias("wanted")))
+    matches = F.zip_with(F.transform(F.split(text, form, -1), lambda x: F.char_length(x)), found,
+                         lambda gap, match: F.struct(gap.alias("gap"), match["size"].alias("size"), match["wanted"].alias("wanted")))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        stop = start + x["match"]["size"]
-        span = F.array(F.struct(start.alias("start"), F.lit(kind).alias("kind"), stop.alias("stop")))
-        return F.struct(stop.alias("at"), F.when(x["match"]["part"] >= least, F.concat(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
+    def spans(own: Column) -> Column:
+        before = _running(F.transform(own, lambda x: x["gap"] + F.coalesce(x["size"], F.lit(0))), lambda a, b: a + b)
+        placed = F.zip_with(own, before, lambda x, at: F.struct(
+            (at + x["gap"]).alias("start"), F.lit(kind).alias("kind"), (at + x["gap"] + x["size"]).alias("stop"), x["wanted"].alias("wanted")))
+        return F.transform(F.filter(placed, lambda x: F.coalesce(x["wanted"], F.lit(False))), lambda x: F.struct(x["start"], x["kind"], x["stop"])).cast(SPANS)
 
-    walked = F.aggregate(joined, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(form), walked).otherwise(nothing)
+    return F.when(text.rlike(form), _bound(matches, spans)).otherwise(nothing)
 
 
 WIDTH = len(ALPHABET) + 1
@@ -65,7 +93,7 @@ def labelled_samples(docs: DataFrame, max_rows: int = 300, id_column: str = "doc
     words = own.select(F.explode(F.regexp_extract_all(F.col("text").cast("string"), F.lit("[A-Za-z0-9+/_=-]{8,}"), F.lit(0))).alias("word")).distinct()
     digest = F.sha2("word", 256)
     packed = F.base64(F.unhex(digest))
-    known = F.col("word").rlike("[0-9a-f]{16,}|AKIA[A-Z0-9]{14,}")
+    known = F.col("word").rlike(WITHIN)
     return words.select(F.explode(F.array(
         F.struct(F.col("word").alias("text"), known.alias("random")),
         F.struct(F.upper("word").alias("text"), known.alias("random")),
@@ -102,19 +130,29 @@ def find_secrets(docs: DataFrame, ratios: list[float], threshold: float = 12.0)
     A string counts as random from a summed log ratio of `threshold` on, and
     where no fixed form covers a part of it. A null or empty text has no spans;
     repeated rows stay; a column named spans is replaced.
+    The time a text takes grows little faster than its length.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     table = F.split(F.lit(",".join(map(repr, ratios))), ",").cast("array<double>")
-    fixed = F.concat(*(_places(text, form, kind, group, least) for kind, (_, form, group, least) in enumerate(FORMS)))
-    found = docs.withColumn("spans", fixed).withColumn("_long", _places(text, CANDIDATE, len(FORMS), 0, 0))
+    fixed = [_places(text, form, kind, group, lambda part, least=least: F.char_length(part) >= least)
+             for kind, (_, form, group, least) in enumerate(FORMS)]
+
+    def looks_random(own: Column) -> Column:
+        # Access keys and hexadecimal numbers lie within one candidate; assignments may go beyond.
+        return ~own.rlike(WITHIN) & (F.aggregate(_pairs(own), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) >= threshold)
+
+    found = docs.withColumn("_assigned", fixed[0]).withColumn("_long", _places(text, CANDIDATE, len(FORMS), 0, looks_random))
+    free = F.when(F.size("_assigned") == 0, F.col("_long")).otherwise(_bound(_blocks(F.col("_assigned")), lambda blocks: F.filter(
+        "_long", lambda x: ~F.exists(blocks, lambda b: (b["start"] < x["stop"]) & (x["start"] < b["stop"]) & F.exists(
+            b["spans"], lambda y: (x["start"] < y["stop"]) & (y["start"] < x["stop"]))))))
+    return found.withColumn("spans", F.array_sort(F.concat("_assigned", *fixed[1:], free))).drop("_long", "_assigned")
 
-    def looks_random(span: Column) -> Column:
-        own = text.substr(span["start"] + 1, span["stop"] - span["start"])
-        return F.aggregate(_pairs(own), F.lit(0.0), lambda total, pair: total + F.get(table, pair)) >= threshold
 
-    free = F.filter("_long", lambda x: ~F.exists("spans", lambda y: (x["start"] < y["stop"]) & (y["start"] < x["stop"]))
-                    & looks_random(x))
-    return found.withColumn("spans", F.array_sort(F.concat("spans", free))).drop("_long")
+def _blocks(spans: Column) -> Column:
+    """Spans in blocks of about the square root of their number, with the extent of each."""
+    length = F.greatest(F.ceil(F.sqrt(F.size(spans))), F.lit(1)).cast("int")
+    cut = F.transform(F.sequence(F.lit(0), F.floor((F.size(spans) - 1) / length).cast("int")), lambda i: F.slice(spans, i * length + 1, length))
+    return F.transform(cut, lambda b: F.struct(F.element_at(b, 1)["start"].alias("start"), F.element_at(b, -1)["stop"].alias("stop"), b.alias("spans")))
 
 
 def spelled(spans: Column) -> Column:
@@ -125,11 +163,11 @@ def spelled(spans: Column) -> Column:
 
 def masked(text: Column, spans: Column) -> Column:
     """The text with MASK in place of every span; overlapping spans give one."""
-    def step(state: Column, x: Column) -> Column:
-        before = F.concat(state["out"], text.substr(state["at"] + 1, x["start"] - state["at"]), F.lit(MASK))
-        return F.struct(F.greatest(state["at"], x["stop"]).alias("at"),
-                        F.when(x["start"] >= state["at"], before).otherwise(state["out"]).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    rest = lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.char_length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    def cut(letters: Column) -> Column:
+        between = lambda start, stop: F.array_join(F.slice(letters, start + 1, F.greatest(stop - start, F.lit(0))), "")
+        reached = _running(F.transform(spans, lambda x: x["stop"]), F.greatest)
+        pieces = F.zip_with(spans, reached, lambda x, at: F.when(x["start"] >= at, F.concat(between(at, x["start"]), F.lit(MASK))).otherwise(""))
+        end = F.array_max(F.transform(spans, lambda x: x["stop"]))
+        return F.concat(F.array_join(pieces, ""), between(end, F.size(letters)))
+
+    return F.when(F.size(spans) > 0, _bound(F.split(text, ""), cut)).otherwise(text)
