@@ -158,3 +158,12 @@ def test_compare_accepts_any_estimators(spark):
     rows = board.orderBy("position").collect()
     assert [(r.position, r.model) for r in rows] == [(1, "Linear Regression"), (2, "Tree")]
     assert all(np.isfinite(r.mse) for r in rows)
+
+
+def test_feature_importance_follows_the_winner(spark):
+    folder = tables_dir(FOLDER)
+    best = modeling.best_model_choice(spark, folder).first()
+    found = modeling.best_model_feature_importance(spark, folder).collect()
+    assert len({r.feature for r in found}) == 44 and {r.model for r in found} == {best.model}
+    assert [r.base_mse for r in found] == pytest.approx([best.mse] * 44)
+    assert all(r.importance == r.without_mse - r.base_mse for r in found) and any(r.importance > 0 for r in found)
