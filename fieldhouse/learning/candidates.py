@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
+from .boosting import PenalisedBoosting
 from .linear import ElasticNet, Lasso, LinearRegression
 from .mlp import MLPRegressor
 from .svr import LinearSVR
-from .trees import DeepBoostedTrees, GradientBoosting, RandomForest
+from .trees import GradientBoosting, RandomForest
 
 
 def candidates() -> list:
@@ -19,7 +20,7 @@ def candidates() -> list:
         RandomForest(trees=100, seed=42),
         GradientBoosting(trees=100, depth=3, rate=0.1, seed=42),
         LinearSVR(C=1.0, epsilon=0.1),
-        DeepBoostedTrees(trees=100, depth=6, rate=0.3, seed=42),
+        PenalisedBoosting(trees=100, depth=6, rate=0.3, penalty=1.0),
         MLPRegressor(hidden=(100, 50), alpha=1e-4, max_iter=1000, seed=42),
     ]
 

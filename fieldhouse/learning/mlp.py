@@ -13,11 +13,10 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, types as T
+from pyspark.sql import DataFrame
 
 from .data import LABEL, SCALED
-from .partials import batch_sums
+from .partials import append_scores, batch_sums
 
 PREDICTION = "prediction"
 
@@ -94,18 +93,8 @@ class MLPModel:
     loss_curve: list[float] = field(default_factory=list)
 
     def predict(self, rows: DataFrame, out: str = PREDICTION, x_col: str = SCALED) -> DataFrame:
-        sizes, weights, width = self.sizes, self.weights, self.sizes[0]
-        schema = T.StructType(list(rows.schema.fields) + [T.StructField(out, T.DoubleType())])
-
-        def score(batches):
-            params = unflatten(weights, sizes)
-            for batch in batches:
-                col = batch.column(batch.schema.get_field_index(x_col))
-                x = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
-                pred = forward(params, x)[-1][:, 0] if batch.num_rows else np.zeros(0)
-                yield batch.append_column(out, pa.array(pred, pa.float64()))
-
-        return rows.mapInArrow(score, schema)
+        sizes, weights = self.sizes, self.weights
+        return append_scores(rows, x_col, out, lambda x: forward(unflatten(weights, sizes), x)[-1][:, 0])
 
     def params(self) -> dict:
         return {"sizes": self.sizes, "weights": self.weights.tolist(), "loss_curve": self.loss_curve}

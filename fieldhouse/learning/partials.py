@@ -14,14 +14,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from .data import LABEL, SCALED
 
 PartFn = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
-def _arrays(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
+def arrays(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
     flat = batch.column(0).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     x = flat.reshape(-1, width) if width else np.zeros((batch.num_rows, 0))
     y = batch.column(1).to_numpy(zero_copy_only=False).astype(np.float64)
@@ -57,7 +57,7 @@ def batch_sums(rows: DataFrame, width: int, size: int, fn: PartFn,
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            x, y = _arrays(batch, width)
+            x, y = arrays(batch, width)
             acc += fn(x, y)
             seen = True
         if seen:
@@ -84,3 +84,14 @@ def gram(rows: DataFrame, width: int) -> dict[str, np.ndarray | float]:
     xty = v[i:i + p]; i += p
     sy, syy = v[i], v[i + 1]
     return {"n": n, "sx": sx, "xtx": xtx, "xty": xty, "sy": sy, "syy": syy}
+
+
+def append_scores(rows: DataFrame, x_col: str, out: str, score: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """Add ``score(X)`` of each Arrow batch's vectors as the column ``out``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = batch.column(batch.schema.get_field_index(x_col)).flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            values = score(x.reshape(batch.num_rows, -1)) if batch.num_rows else np.zeros(0)
+            yield batch.append_column(out, pa.array(np.broadcast_to(values, batch.num_rows), pa.float64()))
+
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField(out, T.DoubleType())]))

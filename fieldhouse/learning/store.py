@@ -16,10 +16,14 @@ import json
 from pyspark.sql import SparkSession
 
 from ..session import path_exists, read_marker, storage_root, write_marker
+from .boosting import BoostedModel
 from .linear import LinearModel
 from .mlp import MLPModel
 from .trees import TreeModel
 
+#: Models stored as JSON parameters, by the kind in their marker.
+PARAMETRIC = {"linear": LinearModel, "mlp": MLPModel, "penalised": BoostedModel}
+
 
 def file_fingerprint(spark: SparkSession, paths: list[str]) -> str:
     jvm = spark.sparkContext._jvm
@@ -65,7 +69,7 @@ class ModelStore:
         if kind in {"forest", "boosted"}:
             return TreeModel.load(f"{slot}/model", kind)
         params = json.loads(read_marker(self.spark, f"{slot}/params.json"))
-        return MLPModel.from_params(params) if kind == "mlp" else LinearModel.from_params(params)
+        return PARAMETRIC[kind].from_params(params)
 
     def save(self, estimator, model) -> None:
         slot = self._slot(estimator)
@@ -73,6 +77,6 @@ class ModelStore:
             model.save(f"{slot}/model")
             kind = getattr(estimator, "kind", "forest")
         else:
-            kind = "mlp" if isinstance(model, MLPModel) else "linear"
+            kind = next(k for k, cls in PARAMETRIC.items() if isinstance(model, cls))
             write_marker(self.spark, f"{slot}/params.json", json.dumps(model.params()))
         write_marker(self.spark, f"{slot}/_DONE", kind)

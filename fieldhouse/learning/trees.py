@@ -2,9 +2,7 @@
 
 MLlib grows trees level by level over binned features with one pass per
 level, so ensembles scale with the rows. Its depth limit is 30, which
-stands in for "unlimited" depth; the regularised boosted variant has no
-leaf-weight penalty in MLlib, so it is a deeper, faster-learning gradient
-boosting rather than an exact match of that algorithm.
+stands in for "unlimited" depth.
 """
 
 from __future__ import annotations
@@ -44,8 +42,9 @@ class TreeModel:
 
 
 # Bootstrap samples follow a row's partition and place, so both depend on the
-# row's values alone: a fit is the same on any cluster.
-PARTITIONS = 16
+# row's values alone: a fit is the same on any cluster. Their number follows the rows.
+LEAST_PARTITIONS = 16
+ROWS_PER_PARTITION = 50_000
 
 
 def node_memory_mb(train: DataFrame) -> int:
@@ -56,7 +55,8 @@ def node_memory_mb(train: DataFrame) -> int:
 
 def _vectors(train: DataFrame) -> DataFrame:
     """Training vectors, dealt and ordered by their values."""
-    dealt = train.select(SCALED, LABEL).repartition(PARTITIONS, SCALED, LABEL).sortWithinPartitions(LABEL, SCALED)
+    partitions = max(LEAST_PARTITIONS, train.count() // ROWS_PER_PARTITION)
+    dealt = train.select(SCALED, LABEL).repartition(partitions, SCALED, LABEL).sortWithinPartitions(LABEL, SCALED)
     return dealt.select(array_to_vector(SCALED).alias(VECTOR), LABEL).persist()
 
 
@@ -101,11 +101,6 @@ class GradientBoosting:
             data.unpersist()
 
 
-def DeepBoostedTrees(trees: int = 100, depth: int = 6, rate: float = 0.3, seed: int = 42) -> GradientBoosting:
-    return GradientBoosting(trees=trees, depth=depth, rate=rate, seed=seed, bins=256,
-                            name="XGBoost Regressor")
-
-
 @dataclass
 class MLlibRegressor:
     """Any ``pyspark.ml`` regressor as a candidate: it is fitted on the

@@ -263,7 +263,7 @@ def fit_linear_svr(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_deep_boosted_trees(spark: SparkSession, root: str) -> DataFrame:
-    """Deeper boosted trees (100 trees, depth 6, rate 0.3); test-row predictions."""
+    """Deeper boosted trees (100 trees, depth 6, rate 0.3, leaf penalty 1); test-row predictions."""
     return ModelingRun(spark, root).test_predictions("XGBoost Regressor")
 
 

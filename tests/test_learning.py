@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fieldhouse.learning import data as D
+from fieldhouse.learning.boosting import BoostedModel, PenalisedBoosting
 from fieldhouse.learning.candidates import choose_best, evaluate
 from fieldhouse.learning.linear import ElasticNet, Lasso, LinearRegression
 from fieldhouse.learning.mlp import MLPRegressor, flatten, init_weights, loss_and_grad, unflatten
@@ -184,3 +185,38 @@ def test_fits_do_not_depend_on_the_partitions(spark):
     for est, within in ((LinearSVR(), 1e-8), (MLPRegressor(hidden=(8, 4)), 1e-4), (RandomForest(trees=5, max_depth=5), 1e-9)):
         one, many = (frame(spark, x, y, parts) for parts in (1, 7))
         np.testing.assert_allclose(predictions(est.fit(one, 4), one), predictions(est.fit(many, 4), one), atol=within)
+
+
+def test_a_small_leaf_is_drawn_towards_zero(spark):
+    """A leaf of n rows predicts sum / (n + 1) of what the mean leaves over."""
+    x, y = np.array([[0.0], [0.0], [0.0], [1.0]]), np.array([0.2, 0.2, 0.2, 1.0])
+    df = frame(spark, x, y)
+    model = PenalisedBoosting(trees=1, depth=1, rate=1.0).fit(df, 1)
+    np.testing.assert_allclose(predictions(model, df), 0.4 + np.array([-0.6 / 4] * 3 + [0.6 / 2]))
+
+
+def plain_tree(x, rest, rows, depth, out):
+    """Grow one penalised tree by trying every cut of every feature."""
+    score = lambda r: rest[r].sum() ** 2 / (len(r) + 1)
+    cuts = [(score(a) + score(b) - score(rows), f, c) for f in range(x.shape[1]) for c in np.unique(x[rows, f])[:-1]
+            for a, b in [(rows[x[rows, f] <= c], rows[x[rows, f] > c])]] if depth else []
+    gain, f, c = max(cuts, key=lambda cut: cut[0], default=(0, 0, 0))
+    if gain <= 1e-12:
+        out[rows] = rest[rows].sum() / (len(rows) + 1)
+    else:
+        plain_tree(x, rest, rows[x[rows, f] <= c], depth - 1, out)
+        plain_tree(x, rest, rows[x[rows, f] > c], depth - 1, out)
+
+
+def test_penalised_boosting_matches_trying_every_cut(spark):
+    x, y = planted(n=120, p=3, seed=5)
+    df = frame(spark, x, y)
+    model = PenalisedBoosting(trees=12, depth=3, rate=0.3).fit(df, 3)
+    fitted = np.full(len(y), y.mean())
+    for _ in range(12):
+        step = np.zeros(len(y))
+        plain_tree(x, y - fitted, np.arange(len(y)), 3, step)
+        fitted += 0.3 * step
+    np.testing.assert_allclose(predictions(model, df), fitted, atol=1e-9)
+    np.testing.assert_allclose(predictions(BoostedModel.from_params(model.params()), df), fitted, atol=1e-9)
+    assert PenalisedBoosting(trees=2).fit(df.limit(0), 3).predict(df).where("prediction != 0").count() == 0
