@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import drives, features, forecast, ingest, modeling, quality, ratings, refresh, seasons
+from .plans import drives, features, forecast, ingest, modeling, profiles, quality, ratings, refresh, seasons, tuning
 from .streaming import jobs as streaming
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -32,6 +32,7 @@ JOBS: dict[str, Job] = {
     "game_box_scores": drives.game_box_scores,
     "opponent_adjusted_ratings": ratings.opponent_adjusted_ratings,
     "strength_of_schedule": ratings.strength_of_schedule,
+    "offense_scoring_vs_expected": ratings.offense_scoring_vs_expected,
     "ingest_team_records": ingest.ingest_team_records,
     "ingest_talent": ingest.ingest_talent,
     "ingest_recruiting": ingest.ingest_recruiting,
@@ -82,6 +83,9 @@ JOBS: dict[str, Job] = {
     "predict_with_named_model": modeling.predict_with_named_model,
     "best_model_feature_importance": modeling.best_model_feature_importance,
     "feature_correlations_with_win_ratio": modeling.feature_correlations_with_win_ratio,
+    "tune_linear_penalty": tuning.tune_linear_penalty,
+    "holdout_feature_drift": profiles.holdout_feature_drift,
+    "team_profile_percentiles": profiles.team_profile_percentiles,
     "next_season_win_forecast": forecast.next_season_win_forecast,
     "forecast_backtest_by_season": forecast.forecast_backtest_by_season,
     "stream_drive_ingest": streaming.stream_drive_ingest,

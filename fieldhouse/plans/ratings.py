@@ -89,3 +89,63 @@ def strength_of_schedule(spark: SparkSession, root: str) -> DataFrame:
     return first.join(second.drop("games"), ["season", "team"]).select(
         "season", "team", "games", "opponents_win_ratio", "second_order_win_ratio",
         ((2 * F.col("opponents_win_ratio") + F.col("second_order_win_ratio")) / 3).alias("schedule_strength"))
+
+
+def fit_scoring_odds(inputs: np.ndarray, drives: np.ndarray, scored: np.ndarray, penalty: float = 1.0) -> np.ndarray:
+    """Intercept and weights of a logistic fit to counted outcomes, by Newton steps.
+
+    Minimises the negative log-likelihood plus half the penalty times the squared
+    weights. The intercept is free, so expected and actual scores have equal sums.
+    Both outcomes must occur.
+    """
+    x = np.column_stack([np.ones(len(inputs)), inputs])
+    ridge = np.array([0.0] + [penalty] * inputs.shape[1])
+    loss = lambda w: drives @ np.logaddexp(0, x @ w) - scored @ (x @ w) + 0.5 * ridge @ (w * w)
+    w = np.zeros(x.shape[1])
+    w[0] = np.log(scored.sum() / (drives - scored).sum())
+    for _ in range(100):
+        p = 1 / (1 + np.exp(-(x @ w)))
+        slope = x.T @ (drives * p - scored) + ridge * w
+        step = np.linalg.solve((x * (drives * p * (1 - p))[:, None]).T @ x + np.diag(ridge), slope)
+        length = 1.0
+        while loss(w - length * step) > loss(w) + 1e-9 * abs(loss(w)) and length > 1e-6:
+            length /= 2
+        w = w - length * step
+        if np.abs(step).max() < 1e-12:
+            break
+    return w
+
+
+def offense_scoring_vs_expected(spark: SparkSession, root: str) -> DataFrame:
+    """Show which offenses score more often than an average team would from the same places and times.
+
+    A season's fit reads its drives counted by yard line and time left in the half,
+    so it never holds more rows than there are such pairs.
+    """
+    columns = ("drive_id", "season", "offense", "scoring", "start_yardline", "start_period", "start_time", "fetched_at")
+    clock = F.col("start_time.minutes") * 60 + F.col("start_time.seconds") + F.when(F.col("start_period").isin(1, 3), 900).otherwise(0)
+    used = latest_drives(read_drives(spark, root), columns).where("scoring is not null and start_period between 1 and 4").select(
+        "season", "offense", F.col("start_yardline").cast("double").alias("yardline"), clock.cast("double").alias("clock"),
+        F.col("scoring").cast("long").alias("scored")).where("yardline is not null and clock is not null")
+    totals = (F.count(F.lit(1)).alias("drives"), F.sum("scored").alias("scored"))
+
+    def fit(key: tuple, season: pa.Table) -> pa.Table:
+        yardline, clock, drives, scored = (season[c].to_numpy().astype(float) for c in ("yardline", "clock", "drives", "scored"))
+        rate = scored.sum() / drives.sum()
+        weights = np.zeros(4)
+        if 0 < rate < 1:
+            inputs = np.column_stack([yardline, yardline ** 2, clock])
+            mean = drives @ inputs / drives.sum()
+            deviation = np.sqrt(drives @ (inputs - mean) ** 2 / drives.sum())
+            scale = np.where(deviation > 0, deviation, 1.0)
+            weights = fit_scoring_odds((inputs - mean) / scale, drives, scored)
+            weights[1:] /= scale
+            weights[0] -= weights[1:] @ mean
+        return pa.table([pa.array([key[0].as_py()], pa.int64()), pa.array([rate]), pa.array([weights.tolist()])], ["season", "rate", "w"])
+
+    odds = used.groupBy("season", "yardline", "clock").agg(*totals).groupBy("season").applyInArrow(fit, "season bigint, rate double, w array<double>")
+    y, w = F.col("yardline"), lambda i: F.col("w")[i]
+    chance = F.when(F.col("rate").isin(0.0, 1.0), F.col("rate")).otherwise(1 / (1 + F.exp(-(w(0) + w(1) * y + w(2) * y * y + w(3) * F.col("clock")))))
+    judged = used.join(odds, "season").groupBy("season", "offense").agg(*totals, F.sum(chance).alias("expected_scoring_drives"))
+    return judged.select("season", "offense", "drives", F.col("scored").alias("scoring_drives"), "expected_scoring_drives",
+                         ratio(F.col("scored"), F.col("expected_scoring_drives")).alias("scoring_index"))
