@@ -25,6 +25,8 @@ MARKS = b".,;:!?\"'()[]"
 BLOCK = 16
 #: Benchmark text held by one index; a larger benchmark is searched in parts.
 PART_BYTES = 16 << 20
+#: Postings read at once; temporary arrays take some 50 bytes for each.
+POSTINGS = 1 << 20
 SHINGLE = 5
 K1, B = 1.2, 0.75
 
@@ -96,13 +98,15 @@ def candidates(index: Index, passage: np.ndarray, term: np.ndarray, n: int, thre
     as distinct (passage, term) rows in the order of passages."""
     n_blocks = -(-len(index.ids) // BLOCK)
     found = []
-    step = max(1, (4 << 20) // n_blocks)  # bounds the table of passages by blocks
-    for low in range(0, n, step):
-        a, b = np.searchsorted(passage, [low, min(n, low + step)])
+    # A range of passages ends where its postings and table cells reach the limit.
+    work = np.cumsum(np.bincount(passage, np.diff(index.starts)[term], n) + n_blocks) // POSTINGS
+    edges = np.unique([0, *(np.flatnonzero(np.diff(work)) + 1), n]).tolist()
+    for low, high in zip(edges, edges[1:]):
+        a, b = np.searchsorted(passage, [low, high])
         p, t = passage[a:b] - low, term[a:b]
         sizes = np.diff(index.block_starts)[t]
         cell = np.repeat(p, sizes) * n_blocks + gather(index.blocks, index.block_starts[t], sizes)
-        bound = np.bincount(cell, gather(index.block_max, index.block_starts[t], sizes), min(step, n - low) * n_blocks)
+        bound = np.bincount(cell, gather(index.block_max, index.block_starts[t], sizes), (high - low) * n_blocks)
         open_cells = bound >= threshold
         live = open_cells.reshape(-1, n_blocks).any(axis=1)[p]
         p, t = p[live], t[live]
