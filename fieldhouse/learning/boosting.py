@@ -26,6 +26,19 @@ ROWS_PER_PARTITION = 50_000
 TREES_PER_RESTART = 10
 
 
+def bin_edges(train: DataFrame, width: int, bins: int) -> list[np.ndarray]:
+    """The values that part each feature into at most ``bins`` bins of like size."""
+    values = train.select(F.posexplode(SCALED).alias("feature", "value")).groupBy("feature")
+    edges = F.percentile_approx("value", [i / bins for i in range(1, bins)], 10_000).alias("edges")
+    found = {r.feature: np.unique(r.edges) for r in values.agg(edges).collect()}
+    return [found.get(i, np.zeros(0)) for i in range(width)]
+
+
+def codes_of(x: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """The bin of every value; an edge belongs to the bin below it."""
+    return np.stack([np.searchsorted(e, x[:, i]) for i, e in enumerate(edges)], axis=1).astype(np.uint8)
+
+
 def node_of(values: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Place of each row in the level below the given nodes, which are listed from
     the root level by level. Rows above a node's cut go right."""
@@ -89,12 +102,9 @@ class PenalisedBoosting:
     name: str = "XGBoost Regressor"
 
     def fit(self, train: DataFrame, width: int) -> BoostedModel:
-        shares = [i / self.bins for i in range(1, self.bins)]
         count, mean = train.agg(F.count(F.lit(1)), F.avg(LABEL)).first()
         base = mean or 0.0
-        values = train.select(F.posexplode(SCALED).alias("feature", "value")).groupBy("feature")
-        found = {r.feature: np.unique(r.edges) for r in values.agg(F.percentile_approx("value", shares, 10_000).alias("edges")).collect()}
-        edges = [found.get(i, np.zeros(0)) for i in range(width)]
+        edges = bin_edges(train, width, self.bins)
         model = BoostedModel(base, *(np.zeros((0, size), kind) for size, kind in
                                      ((2 ** self.depth - 1, np.int64), (2 ** self.depth - 1, float), (2 ** self.depth, float))))
         if not count:
@@ -103,8 +113,7 @@ class PenalisedBoosting:
         def binned(batches):
             for batch in batches:
                 x, y = arrays(batch, width)
-                codes = np.stack([np.searchsorted(e, x[:, i]) for i, e in enumerate(edges)], axis=1).astype(np.uint8)
-                yield pa.record_batch([pa.array([codes.tobytes()]), pa.array([(y - base).tobytes()])], ["codes", "rest"])
+                yield pa.record_batch([pa.array([codes_of(x, edges).tobytes()]), pa.array([(y - base).tobytes()])], ["codes", "rest"])
 
         blocks = (train.select(SCALED, LABEL).repartition(count // ROWS_PER_PARTITION + 1).mapInArrow(binned, "codes binary, rest binary").rdd
                   .map(lambda b: (np.frombuffer(b.codes, np.uint8).reshape(-1, width), np.frombuffer(b.rest))).persist(StorageLevel.MEMORY_AND_DISK))
@@ -152,6 +161,10 @@ def _level_tables(rest: RDD, features: np.ndarray, cuts: np.ndarray, shape: tupl
             cell = ((node_of(codes, features, cuts)[:, None] * width + np.arange(width)) * bins + codes).ravel()
             total[0] += np.bincount(cell, minlength=size)
             total[1] += np.bincount(cell, np.repeat(residual, width), size)
-        yield total
+        yield from enumerate(total.reshape(2, nodes, 1, width, bins).swapaxes(0, 1))
 
-    return rest.mapPartitions(tables).treeReduce(np.add).reshape(2, *shape)
+    summed = rest.mapPartitions(tables)
+    if rest.getNumPartitions() > 1:
+        summed = summed.reduceByKey(np.add)
+    found = dict(summed.mapValues(lambda table: best_splits(*table, penalty)).collect())
+    return [np.concatenate(part) for part in zip(*(found[node] for node in range(nodes)))]

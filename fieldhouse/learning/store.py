@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 
 from ..session import path_exists, read_marker, storage_root, write_marker
 from .boosting import BoostedModel
+from .forest import ForestModel
 from .linear import LinearModel
 from .mlp import MLPModel
 from .trees import TreeModel
@@ -66,16 +67,18 @@ class ModelStore:
         if not path_exists(self.spark, done):
             return None
         kind = read_marker(self.spark, done).strip()
-        if kind in {"forest", "boosted"}:
-            return TreeModel.load(f"{slot}/model", kind)
+        if kind == "forest":
+            return ForestModel.load(self.spark, f"{slot}/model")
+        if kind == "boosted":
+            return TreeModel.load(f"{slot}/model")
         params = json.loads(read_marker(self.spark, f"{slot}/params.json"))
         return PARAMETRIC[kind].from_params(params)
 
     def save(self, estimator, model) -> None:
         slot = self._slot(estimator)
-        if isinstance(model, TreeModel):
+        if isinstance(model, (ForestModel, TreeModel)):
             model.save(f"{slot}/model")
-            kind = getattr(estimator, "kind", "forest")
+            kind = estimator.kind
         else:
             kind = next(k for k, cls in PARAMETRIC.items() if isinstance(model, cls))
             write_marker(self.spark, f"{slot}/params.json", json.dumps(model.params()))

@@ -1,8 +1,8 @@
-"""Tree ensembles with Spark MLlib.
+"""Tree ensembles: the random forest, and boosted trees and other regressors of
+Spark MLlib.
 
 MLlib grows trees level by level over binned features with one pass per
-level, so ensembles scale with the rows. Its depth limit is 30, which
-stands in for "unlimited" depth.
+level, so shallow trees scale with the rows.
 """
 
 from __future__ import annotations
@@ -10,17 +10,16 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, RandomForestRegressionModel,
-                                   RandomForestRegressor)
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
-from ..session import executor_heap_mb
-
 from .data import LABEL, SCALED
+from .forest import RandomForest
+
+__all__ = ["GradientBoosting", "MLlibRegressor", "RandomForest", "TreeModel"]
 
 VECTOR = "_zvec"
 PREDICTION = "prediction"
-MAX_DEPTH = 30
 
 
 @dataclass
@@ -36,9 +35,8 @@ class TreeModel:
         self.model.write().overwrite().save(path)
 
     @classmethod
-    def load(cls, path: str, kind: str) -> "TreeModel":
-        loader = RandomForestRegressionModel if kind == "forest" else GBTRegressionModel
-        return cls(loader.load(path))
+    def load(cls, path: str) -> "TreeModel":
+        return cls(GBTRegressionModel.load(path))
 
 
 # Bootstrap samples follow a row's partition and place, so both depend on the
@@ -47,12 +45,6 @@ LEAST_PARTITIONS = 16
 ROWS_PER_PARTITION = 50_000
 
 
-def node_memory_mb(train: DataFrame) -> int:
-    """Split-statistics budget per tree-growing pass: an eighth of an
-    executor's heap, between 128 MB and 2 GB (MLlib's default is 256 MB)."""
-    return max(128, min(2048, executor_heap_mb(train.sparkSession) // 8))
-
-
 def _vectors(train: DataFrame) -> DataFrame:
     """Training vectors, dealt and ordered by their values."""
     partitions = max(LEAST_PARTITIONS, train.count() // ROWS_PER_PARTITION)
@@ -60,26 +52,6 @@ def _vectors(train: DataFrame) -> DataFrame:
     return dealt.select(array_to_vector(SCALED).alias(VECTOR), LABEL).persist()
 
 
-@dataclass
-class RandomForest:
-    trees: int = 100
-    seed: int = 42
-    max_depth: int = MAX_DEPTH
-    name: str = "Random Forest Regressor"
-    kind: str = "forest"
-
-    def fit(self, train: DataFrame, width: int) -> TreeModel:
-        est = RandomForestRegressor(
-            featuresCol=VECTOR, labelCol=LABEL, numTrees=self.trees, maxDepth=self.max_depth,
-            featureSubsetStrategy="all", bootstrap=True, subsamplingRate=1.0, seed=self.seed,
-            maxMemoryInMB=node_memory_mb(train), cacheNodeIds=True)
-        data = _vectors(train)
-        try:
-            return TreeModel(est.fit(data))
-        finally:
-            data.unpersist()
-
-
 @dataclass
 class GradientBoosting:
     trees: int = 100

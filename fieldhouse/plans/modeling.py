@@ -35,9 +35,9 @@ OUTPUT_KEYS = ("year", "school", "conference", config.LABEL)
 # Used when no candidate has a defined test R2 (for example a one-row test split).
 FALLBACK_MODEL = "Linear Regression"
 # Candidate fits run side by side on up to this many driver threads, one
-# per 3 GB of executor heap, so small executors fit one model at a time.
+# per 1.5 GB of executor heap, so small executors fit one model at a time.
 MAX_FIT_WORKERS = 4
-HEAP_MB_PER_FIT = 3072
+HEAP_MB_PER_FIT = 1536
 
 
 class ModelingRun:

@@ -1,11 +1,14 @@
 """Model fits against brute-force NumPy solutions and optimality conditions,
 on small planted-signal data built here."""
 
+import pickle
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
-from fieldhouse.learning import data as D
+from fieldhouse.learning import boosting, data as D, forest
 from fieldhouse.learning.boosting import BoostedModel, PenalisedBoosting
 from fieldhouse.learning.candidates import choose_best, evaluate
 from fieldhouse.learning.linear import ElasticNet, Lasso, LinearRegression
@@ -157,6 +160,22 @@ def test_forest_predictions_stay_in_label_range(spark):
     assert np.mean((pred - y) ** 2) < np.var(y)
 
 
+def test_full_trees_fit_their_rows_and_each_other(spark, monkeypatch):
+    """Fully grown trees hold the label of every row they saw. Trees whose first
+    nodes are split from sums over all tasks equal trees grown by one task each."""
+    x, y = planted(n=400, p=3, seed=2)
+    codes = np.argsort(np.argsort(x, axis=0), axis=0).astype(np.uint8)
+    codes[:, 0] = np.argsort(np.argsort(x[:, 0])) // 2
+    tree = forest.grown(codes, y, np.ones(400, np.uint8))
+    np.testing.assert_array_equal(tree.means[tree.leaf_of(codes)], y)
+    df = frame(spark, x, y)
+    whole = RandomForest(trees=4).fit(df, 3)
+    monkeypatch.setattr(forest, "LOCAL_ROWS", 60)
+    parted = RandomForest(trees=4).fit(df, 3)
+    assert whole.subtrees.count() == 4 and parted.subtrees.count() >= 4 * 7
+    np.testing.assert_allclose(predictions(parted, df), predictions(whole, df), atol=1e-12)
+
+
 def test_zero_fill_and_history_split(spark):
     df = spark.createDataFrame(
         [(2023, "a", None, 700.0), (2024, "b", 0.5, 700.0), (2025, "c", 0.1, None), (2026, "d", 0.9, 800.0)],
