@@ -4,8 +4,7 @@ Each tree fits what the trees before it leave over. A leaf of ``n`` rows predict
 ``sum / (n + penalty)``, and a node is split where that lowers the penalised error
 the most. Rows are kept as blocks of binned features. Each level of a tree is one
 pass: the tasks sum counts and residuals by node, feature and bin, the executors
-merge these tables, and the driver chooses the splits. Its memory follows the
-nodes, features and bins, never the rows.
+merge these tables and choose the splits, and only the splits reach the driver.
 """
 
 from __future__ import annotations
@@ -139,8 +138,7 @@ class PenalisedBoosting:
         """Features, cut bins and leaf values of one tree on the residuals."""
         features = cuts = np.zeros(0, np.int64)
         for level in range(self.depth):
-            tables = _level_tables(rest, features, cuts, (2 ** level, width, self.bins))
-            feature, cut, counts, sums = best_splits(*tables, self.penalty)
+            feature, cut, counts, sums = _level_splits(rest, features, cuts, (2 ** level, width, self.bins), self.penalty)
             features, cuts = np.append(features, feature), np.append(cuts, cut)
         return features, cuts, self.rate * sums / np.maximum(counts + self.penalty, 1e-300)
 
@@ -150,9 +148,9 @@ def _without(rest: RDD, trees: list) -> RDD:
     return rest.map(lambda b: (b[0], b[1] - sum(leaves[node_of(b[0], f, c)] for f, c, leaves in trees)))
 
 
-def _level_tables(rest: RDD, features: np.ndarray, cuts: np.ndarray, shape: tuple[int, int, int]) -> np.ndarray:
-    """Counts and sums of the residuals by node of the next level, feature and bin."""
-    _, width, bins = shape
+def _level_splits(rest: RDD, features: np.ndarray, cuts: np.ndarray, shape: tuple[int, int, int], penalty: float) -> list[np.ndarray]:
+    """The best splits of the next level's nodes, as ``best_splits`` gives them."""
+    nodes, width, bins = shape
     size = int(np.prod(shape))
 
     def tables(blocks):

@@ -214,6 +214,23 @@ def test_a_small_leaf_is_drawn_towards_zero(spark):
     np.testing.assert_allclose(predictions(model, df), 0.4 + np.array([-0.6 / 4] * 3 + [0.6 / 2]))
 
 
+def test_only_splits_of_boosted_trees_reach_the_driver(spark, monkeypatch):
+    x, y = planted(n=300, p=12, seed=3)
+    df, one, sizes, collect = frame(spark, x, y), PenalisedBoosting(trees=3, depth=4), [], RDD.collect
+    alone = predictions(one.fit(df, 12), df)
+
+    def measured(rdd):
+        sizes.append(len(pickle.dumps(out := collect(rdd))))
+        return out
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    monkeypatch.setattr(boosting, "ROWS_PER_PARTITION", 60)
+    parted = one.fit(df, 12)
+    monkeypatch.undo()
+    assert len(sizes) == 3 * 4 and max(sizes) < 10_000  # one node's table of sums has 49,152 bytes
+    np.testing.assert_allclose(predictions(parted, df), alone, atol=1e-9)
+
+
 def plain_tree(x, rest, rows, depth, out):
     """Grow one penalised tree by trying every cut of every feature."""
     score = lambda r: rest[r].sum() ** 2 / (len(r) + 1)
