@@ -41,3 +41,18 @@ def test_drive_upsert_rerun_gives_the_same_table(spark):
     again = sorted((r.drive_id, str(r.fetched_at), r.yards) for r in drive_latest_version(spark, folder).collect())
     assert first == again
     assert len(first) == len({d for d, _, _ in first})
+
+
+def test_clock_issues_follow_the_latest_delivery_without_clock_maps(spark):
+    from fieldhouse.plans.drives import clock_issues
+
+    clock = lambda minutes: {"minutes": minutes, "seconds": 0}
+    rows = [("a", 2020, 1, clock(9), clock(5), clock(4)), ("a", 2020, 2, clock(9), clock(5), clock(3)),
+            ("b", 2020, 2, clock(9), clock(5), clock(4)), ("b", 2020, 1, None, clock(5), clock(4)),
+            ("c", 2021, 1, clock(9), {"minutes": 5}, clock(4))]
+    kind = "map<string,bigint>"
+    found = clock_issues(spark.createDataFrame(
+        rows, f"drive_id string, season bigint, fetched_at bigint, start_time {kind}, end_time {kind}, elapsed {kind}"))
+    assert sorted(map(tuple, found.collect())) == [("a", 2020, "mismatch"), ("c", 2021, "incomplete")]
+    # Maps in an aggregation would need every row sorted.
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
