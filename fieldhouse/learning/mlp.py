@@ -15,8 +15,8 @@ from dataclasses import dataclass, field
 import numpy as np
 from pyspark.sql import DataFrame
 
-from .data import LABEL, SCALED
-from .partials import append_scores, batch_sums
+from .data import SCALED
+from .partials import Blocks, append_scores
 
 PREDICTION = "prediction"
 
@@ -120,14 +120,14 @@ class MLPRegressor:
         sizes = [width, *self.hidden, 1]
         vec = flatten(init_weights(sizes, self.seed))
         penalised = flatten([np.full_like(p, 1.0 - i % 2) for i, p in enumerate(unflatten(vec, sizes))])
-        data = train.select(SCALED, LABEL).persist()
+        data = Blocks.of(train, width)
 
         def evaluate(at: np.ndarray) -> tuple[float, np.ndarray]:
             def sums(x, y):
                 loss, grads = loss_and_grad(unflatten(at, sizes), x, y, alpha=0.0)
                 return len(y) * np.concatenate([[1.0, loss], flatten(grads)])
 
-            total = batch_sums(data, width, vec.size + 2, sums)
+            total = data.sums(vec.size + 2, sums)
             n = max(total[0], 1.0)
             weights = at * penalised
             return (total[1] + 0.5 * self.alpha * weights @ weights) / n, (total[2:] + self.alpha * weights) / n
@@ -154,5 +154,5 @@ class MLPRegressor:
                 stall = stall + 1 if loss > best - self.tol else 0
                 best = min(best, loss)
         finally:
-            data.unpersist()
+            data.close()
         return MLPModel(sizes, vec, curve)

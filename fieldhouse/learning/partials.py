@@ -5,20 +5,24 @@ A fit step turns each partition's rows (standardised features ``X`` and
 labels ``y``) into a fixed-length vector with NumPy inside the task; Spark
 sums the vectors with a shuffle on the vector index. Only the summed vector
 (sufficient statistics or gradients) reaches the driver,
-never rows.
+never rows. Fits that take many passes keep the rows as ``Blocks``.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from .data import LABEL, SCALED
 
 PartFn = Callable[[np.ndarray, np.ndarray], np.ndarray]
+#: Rows of a partition of ``Blocks``: a pass over them takes about as long as starting a task.
+ROWS_PER_PARTITION = 10_000
 
 
 def arrays(batch: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,6 +70,39 @@ def batch_sums(rows: DataFrame, width: int, size: int, fn: PartFn,
     return _reduce(rows.select(x_col, y_col), run, size)
 
 
+@dataclass
+class Blocks:
+    """Training rows as stored NumPy arrays, for fits that pass over them many times.
+
+    A pass is one Spark job without planning or parsing. There are as many
+    partitions as the rows call for, so a small table costs few tasks a pass.
+    """
+
+    parts: RDD
+
+    @classmethod
+    def of(cls, rows: DataFrame, width: int) -> "Blocks":
+        def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                x, y = arrays(batch, width)
+                yield pa.record_batch([pa.array([x.tobytes()]), pa.array([y.tobytes()])], ["x", "y"])
+
+        dealt = rows.select(SCALED, LABEL).repartition(rows.count() // ROWS_PER_PARTITION + 1)
+        parts = dealt.mapInArrow(packed, "x binary, y binary").rdd.map(
+            lambda b: (np.frombuffer(b.x).reshape(-1, width), np.frombuffer(b.y)))
+        return cls(parts.persist(StorageLevel.MEMORY_AND_DISK))
+
+    def sums(self, size: int, fn: PartFn) -> np.ndarray:
+        """Sum ``fn(X, y)``, a vector of ``size``, over all blocks."""
+        def run(blocks: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+            yield sum((fn(x, y) for x, y in blocks), np.zeros(size))
+
+        return self.parts.mapPartitions(run).treeReduce(np.add)
+
+    def close(self) -> None:
+        self.parts.unpersist()
+
+
 def gram(rows: DataFrame, width: int) -> dict[str, np.ndarray | float]:
     """Sufficient statistics of least squares in one pass: ``n``, column sums
     of ``X``, ``X'X``, ``X'y``, sum of ``y`` and of ``y^2``."""
