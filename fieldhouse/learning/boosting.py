@@ -4,11 +4,14 @@ Each tree fits what the trees before it leave over. A leaf of ``n`` rows predict
 ``sum / (n + penalty)``, and a node is split where that lowers the penalised error
 the most. Rows are kept as blocks of binned features. Each level of a tree is one
 pass: the tasks sum counts and residuals by node, feature and bin, the executors
-merge these tables and choose the splits, and only the splits reach the driver.
+merge these tables and choose the splits, and only the splits reach the driver. Where
+all rows fit in one partition, its sums are already complete, and its task goes on
+from level to level and tree to tree by itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -121,6 +124,9 @@ class PenalisedBoosting:
             limits[i, :len(e)] = e
         grown, before, rest = [], blocks, blocks
         try:
+            if blocks.getNumPartitions() == 1:
+                grown = blocks.mapPartitions(lambda own: self._alone(list(own), width)).collect()
+                return self._model(base, limits, grown)
             for number in range(1, self.trees + 1):
                 grown.append(self._grow(rest, width))
                 if before is not blocks:
@@ -131,10 +137,20 @@ class PenalisedBoosting:
         finally:
             for stored in (before, rest, blocks):
                 stored.unpersist()
+        return self._model(base, limits, grown)
+
+    @staticmethod
+    def _model(base: float, limits: np.ndarray, grown: list) -> BoostedModel:
         features, cuts, leaves = (np.array(part) for part in zip(*grown))
         return BoostedModel(base, features, limits[features, cuts], leaves)
 
-    def _grow(self, rest: RDD, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _alone(self, rest: list, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """All trees, from blocks that hold all rows."""
+        for _ in range(self.trees):
+            yield (tree := self._grow(rest, width))
+            rest = [_less(block, [tree]) for block in rest]
+
+    def _grow(self, rest: RDD | list, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Features, cut bins and leaf values of one tree on the residuals."""
         features = cuts = np.zeros(0, np.int64)
         for level in range(self.depth):
@@ -143,12 +159,22 @@ class PenalisedBoosting:
         return features, cuts, self.rate * sums / np.maximum(counts + self.penalty, 1e-300)
 
 
+def GradientBoosting(trees: int = 100, depth: int = 3, rate: float = 0.1) -> PenalisedBoosting:
+    """Plain boosted trees: a leaf predicts the mean of what is left over there."""
+    return PenalisedBoosting(trees, depth, rate, penalty=0.0, bins=32, name="Gradient Boosting Regressor")
+
+
 def _without(rest: RDD, trees: list) -> RDD:
     """The blocks with the trees' predictions taken off their residuals."""
-    return rest.map(lambda b: (b[0], b[1] - sum(leaves[node_of(b[0], f, c)] for f, c, leaves in trees)))
+    return rest.map(lambda block: _less(block, trees))
+
+
+def _less(block: tuple[np.ndarray, np.ndarray], trees: list) -> tuple[np.ndarray, np.ndarray]:
+    codes, residual = block
+    return codes, residual - sum(leaves[node_of(codes, f, c)] for f, c, leaves in trees)
 
 
-def _level_splits(rest: RDD, features: np.ndarray, cuts: np.ndarray, shape: tuple[int, int, int], penalty: float) -> list[np.ndarray]:
+def _level_splits(rest: RDD | list, features: np.ndarray, cuts: np.ndarray, shape: tuple[int, int, int], penalty: float) -> list[np.ndarray]:
     """The best splits of the next level's nodes, as ``best_splits`` gives them."""
     nodes, width, bins = shape
     size = int(np.prod(shape))
@@ -161,8 +187,8 @@ def _level_splits(rest: RDD, features: np.ndarray, cuts: np.ndarray, shape: tupl
             total[1] += np.bincount(cell, np.repeat(residual, width), size)
         yield from enumerate(total.reshape(2, nodes, 1, width, bins).swapaxes(0, 1))
 
-    summed = rest.mapPartitions(tables)
-    if rest.getNumPartitions() > 1:
-        summed = summed.reduceByKey(np.add)
-    found = dict(summed.mapValues(lambda table: best_splits(*table, penalty)).collect())
+    if isinstance(rest, list):
+        found = {node: best_splits(*table, penalty) for node, table in tables(rest)}
+    else:
+        found = dict(rest.mapPartitions(tables).reduceByKey(np.add).mapValues(lambda table: best_splits(*table, penalty)).collect())
     return [np.concatenate(part) for part in zip(*(found[node] for node in range(nodes)))]

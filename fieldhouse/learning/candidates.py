@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from .boosting import PenalisedBoosting
+from .boosting import GradientBoosting, PenalisedBoosting
+from .forest import RandomForest
 from .linear import ElasticNet, Lasso, LinearRegression
 from .mlp import MLPRegressor
 from .svr import LinearSVR
-from .trees import GradientBoosting, RandomForest
 
 
 def candidates() -> list:
@@ -18,7 +18,7 @@ def candidates() -> list:
         Lasso(alpha=0.1),
         ElasticNet(alpha=0.1, l1_ratio=0.5),
         RandomForest(trees=100, seed=42),
-        GradientBoosting(trees=100, depth=3, rate=0.1, seed=42),
+        GradientBoosting(trees=100, depth=3, rate=0.1),
         LinearSVR(C=1.0, epsilon=0.1),
         PenalisedBoosting(trees=100, depth=6, rate=0.3, penalty=1.0),
         MLPRegressor(hidden=(100, 50), alpha=1e-4, max_iter=1000, seed=42),

@@ -20,7 +20,6 @@ from .boosting import BoostedModel
 from .forest import ForestModel
 from .linear import LinearModel
 from .mlp import MLPModel
-from .trees import TreeModel
 
 #: Models stored as JSON parameters, by the kind in their marker.
 PARAMETRIC = {"linear": LinearModel, "mlp": MLPModel, "penalised": BoostedModel}
@@ -69,14 +68,12 @@ class ModelStore:
         kind = read_marker(self.spark, done).strip()
         if kind == "forest":
             return ForestModel.load(self.spark, f"{slot}/model")
-        if kind == "boosted":
-            return TreeModel.load(f"{slot}/model")
         params = json.loads(read_marker(self.spark, f"{slot}/params.json"))
         return PARAMETRIC[kind].from_params(params)
 
     def save(self, estimator, model) -> None:
         slot = self._slot(estimator)
-        if isinstance(model, (ForestModel, TreeModel)):
+        if isinstance(model, ForestModel):
             model.save(f"{slot}/model")
             kind = estimator.kind
         else:

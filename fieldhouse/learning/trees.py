@@ -1,22 +1,13 @@
-"""Tree ensembles: the random forest, and boosted trees and other regressors of
-Spark MLlib.
-
-MLlib grows trees level by level over binned features with one pass per
-level, so shallow trees scale with the rows.
-"""
+"""Regressors of Spark MLlib, to compare with the candidates."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame
 
 from .data import LABEL, SCALED
-from .forest import RandomForest
-
-__all__ = ["GradientBoosting", "MLlibRegressor", "RandomForest", "TreeModel"]
 
 VECTOR = "_zvec"
 PREDICTION = "prediction"
@@ -31,13 +22,6 @@ class TreeModel:
             rows.withColumn(VECTOR, array_to_vector(x_col)))
         return scored.drop(VECTOR)
 
-    def save(self, path: str) -> None:
-        self.model.write().overwrite().save(path)
-
-    @classmethod
-    def load(cls, path: str) -> "TreeModel":
-        return cls(GBTRegressionModel.load(path))
-
 
 # Bootstrap samples follow a row's partition and place, so both depend on the
 # row's values alone: a fit is the same on any cluster. Their number follows the rows.
@@ -52,27 +36,6 @@ def _vectors(train: DataFrame) -> DataFrame:
     return dealt.select(array_to_vector(SCALED).alias(VECTOR), LABEL).persist()
 
 
-@dataclass
-class GradientBoosting:
-    trees: int = 100
-    depth: int = 3
-    rate: float = 0.1
-    seed: int = 42
-    bins: int = 32
-    name: str = "Gradient Boosting Regressor"
-    kind: str = "boosted"
-
-    def fit(self, train: DataFrame, width: int) -> TreeModel:
-        est = GBTRegressor(
-            featuresCol=VECTOR, labelCol=LABEL, maxIter=self.trees, maxDepth=self.depth,
-            stepSize=self.rate, seed=self.seed, maxBins=self.bins, lossType="squared")
-        data = _vectors(train)
-        try:
-            return TreeModel(est.fit(data))
-        finally:
-            data.unpersist()
-
-
 @dataclass
 class MLlibRegressor:
     """Any ``pyspark.ml`` regressor as a candidate: it is fitted on the

@@ -12,9 +12,9 @@ from fieldhouse.learning import boosting, data as D, forest
 from fieldhouse.learning.boosting import BoostedModel, PenalisedBoosting
 from fieldhouse.learning.candidates import choose_best, evaluate
 from fieldhouse.learning.linear import ElasticNet, Lasso, LinearRegression
+from fieldhouse.learning.forest import RandomForest
 from fieldhouse.learning.mlp import MLPRegressor, flatten, init_weights, loss_and_grad, unflatten
-from fieldhouse.learning.svr import LinearSVR
-from fieldhouse.learning.trees import RandomForest
+from fieldhouse.learning.svr import LinearSVR, settled
 
 
 def planted(n=80, p=4, seed=7, collinear=False, noise=0.05):
@@ -256,3 +256,23 @@ def test_penalised_boosting_matches_trying_every_cut(spark):
     np.testing.assert_allclose(predictions(model, df), fitted, atol=1e-9)
     np.testing.assert_allclose(predictions(BoostedModel.from_params(model.params()), df), fitted, atol=1e-9)
     assert PenalisedBoosting(trees=2).fit(df.limit(0), 3).predict(df).where("prediction != 0").count() == 0
+
+
+def test_a_small_table_takes_few_jobs(spark):
+    """Where all rows fit in one part, the trees of a fit share one job."""
+    x, y = planted(n=200, p=3, seed=8)
+    df = frame(spark, x, y).persist()
+    spark.sparkContext.setJobGroup("few-jobs", "boosted trees")
+    PenalisedBoosting(trees=20, depth=4).fit(df, 3)
+    spark.sparkContext.setJobGroup("other", "")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few-jobs")) < 20
+
+
+def test_svr_settles_rows_near_the_edge():
+    """From a rough start and with all rows near the edge, the result is the optimum."""
+    x, y = planted(n=150, p=4, seed=12, noise=0.3)
+    design = np.hstack([x, np.ones((len(y), 1))])
+    cost = lambda t: 0.5 * t[:-1] @ t[:-1] + np.maximum(np.abs(y - design @ t) - 0.1, 0).sum()
+    best = settled(design, y, np.append(np.zeros(4), y.mean()), np.zeros(5), 1.0, 0.1)
+    rng = np.random.default_rng(1)
+    assert all(cost(best) <= cost(best + size * rng.normal(size=5)) for size in (1e-5, 1e-3, 1e-1) for _ in range(200))
