@@ -25,7 +25,7 @@ from ..learning import data as D
 from ..learning.candidates import by_name, candidates, choose_best, evaluate, position_of
 from ..learning.store import ModelStore, file_fingerprint
 from ..learning.svr import LinearSVR
-from ..session import code_fingerprint, executor_heap_mb
+from ..session import code_fingerprint
 from ..sources.sinks import store
 from ..sources.tables import table_location
 from .features import features
@@ -34,10 +34,9 @@ from .feeds import Feeds
 OUTPUT_KEYS = ("year", "school", "conference", config.LABEL)
 # Used when no candidate has a defined test R2 (for example a one-row test split).
 FALLBACK_MODEL = "Linear Regression"
-# Candidate fits run side by side on up to this many driver threads, one
-# per 1.5 GB of executor heap, so small executors fit one model at a time.
+# Candidates fitted side by side. Their rows are stored in parts that can go to
+# disk, so an executor's memory follows its tasks and not the number of fits.
 MAX_FIT_WORKERS = 4
-HEAP_MB_PER_FIT = 1536
 
 
 class ModelingRun:
@@ -151,15 +150,14 @@ class ModelingRun:
             self._models.setdefault(name, model)
             return self._models[name]
 
-    def fit_all(self, workers: int | None = None) -> None:
+    def fit_all(self, workers: int = MAX_FIT_WORKERS) -> None:
         """Fit every candidate, several at once: each fit is a series of
         small Spark jobs, so running them side by side keeps the cluster
         busy while one fit waits on its driver-side step."""
         # Build the shared inputs once, before the threads start.
         _ = (self.train_z, self.models)
-        names = [est.name for est in candidates()]
-        if workers is None:
-            workers = max(1, min(MAX_FIT_WORKERS, executor_heap_mb(self.spark) // HEAP_MB_PER_FIT))
+        # The longest fits, which come last in the list, start first.
+        names = [est.name for est in reversed(candidates())]
         with ThreadPoolExecutor(max_workers=workers) as pool:
             list(pool.map(self.fitted, names))
 
