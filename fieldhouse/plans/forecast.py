@@ -14,6 +14,7 @@ from ..learning import data as D
 from ..learning.linear import ElasticNet
 from ..sources.sinks import store
 from .modeling import ModelingRun
+from .tuning import Moments, season_moments
 
 
 def season_inputs(rows: DataFrame) -> DataFrame:
@@ -49,25 +50,31 @@ def next_season_win_forecast(spark: SparkSession, root: str, as_of_year: int = c
 
 
 def forecast_backtest_by_season(spark: SparkSession, root: str, last_season: int = config.DEFAULT_AS_OF_YEAR - 1) -> DataFrame:
-    """Error of each past season's forecast, against repeating the previous win ratio."""
+    """Error of each past season's forecast, against repeating the previous win ratio.
+
+    A season's fit needs only the sums of products of the pairs before it, so one
+    pass serves all seasons. The pairs of its own year are what it is judged on.
+    """
     run = ModelingRun(spark, root)
     try:
-        inputs = season_inputs(run.rows)
-        pairs = with_next_season(inputs, run.rows).persist()
+        pairs = with_next_season(season_inputs(run.rows), run.rows).where(F.col("year") < last_season).persist()
         years = sorted(r["year"] for r in pairs.select("year").distinct().collect())
-        # A season needs pairs that were over before it, and rows to match.
-        seasons = [y + 1 for y in years if years[0] < y <= last_season - 1]
-        actual = run.rows.select(F.col("year").alias("season"), "school", F.col(D.LABEL).alias("actual"))
-        error = lambda column: F.pow(F.col(column) - F.col("actual"), 2)
-        forecasts = spark.createDataFrame([], "season bigint, school string, conference string, prior_win_ratio double, forecast double")
-        for season in seasons:
-            forecasts = forecasts.unionByName(forecast_season(inputs, pairs, season))
-        sums = forecasts.join(actual, ["season", "school"]).groupBy("season").agg(
-            F.count(F.lit(1)).alias("pairs"), F.avg(error("forecast")).alias("mse"),
-            F.avg(error("prior_win_ratio")).alias("naive_mse"), F.var_pop("actual").alias("spread"))
+        names = (D.LABEL, *config.EXTENDED_FEATURES)
+        # The first season sets the units, so that later ones never change a fit.
+        scaled = D.fit_scaler(pairs.where(F.col("year") == years[0]), names).apply(pairs) if years else pairs
+        past = season_moments(scaled, len(names), years).cumsum(axis=0) if len(years) > 1 else []
+        fits = [(year, Moments(table).fit(0.1, 0.5).tolist()) for year, table in zip(years[1:], past)]
+        judged = scaled.join(F.broadcast(spark.createDataFrame(fits, "year bigint, weights array<double>")), "year") if fits else \
+            pairs.limit(0).withColumns({D.SCALED: F.col(D.FEATURES), "weights": F.col(D.FEATURES)})
+        products = F.zip_with(F.concat(F.array(F.lit(1.0)), D.SCALED), "weights", lambda z, w: z * w)
+        error = lambda forecast: F.avg(F.pow(forecast - F.col(D.LABEL), 2))
+        sums = judged.groupBy((F.col("year") + 1).alias("season")).agg(
+            F.count(F.lit(1)).alias("pairs"), error(F.aggregate(products, F.lit(0.0), lambda a, b: a + b)).alias("mse"),
+            error(F.col("prior_win_ratio")).alias("naive_mse"), F.var_pop(D.LABEL).alias("spread"))
         r2 = (F.when(F.col("pairs") < 2, None).when(F.col("spread") > 0, 1 - F.try_divide("mse", "spread"))
               .otherwise((F.col("mse") == 0).cast("double")))
+        out = store(spark, sums.select("season", "pairs", "mse", "naive_mse", r2.alias("r2")), "forecast_backtest")
         pairs.unpersist()
-        return store(spark, sums.select("season", "pairs", "mse", "naive_mse", r2.alias("r2")), "forecast_backtest")
+        return out
     finally:
         run.close()
