@@ -56,3 +56,17 @@ def test_clock_issues_follow_the_latest_delivery_without_clock_maps(spark):
     assert sorted(map(tuple, found.collect())) == [("a", 2020, "mismatch"), ("c", 2021, "incomplete")]
     # Maps in an aggregation would need every row sorted.
     assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_current_drives_are_stored_by_ranges_of_ids(spark):
+    """Rows of one game travel and are stored together, each file with its own ids."""
+    from fieldhouse.plans import drives
+
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        table = drives.drive_latest_version(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = table.groupBy(F.input_file_name().alias("file")).agg(F.min("drive_id").alias("low"), F.max("drive_id").alias("high"))
+    ranges = sorted((r.low, r.high) for r in files.collect())
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
