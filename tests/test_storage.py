@@ -58,15 +58,33 @@ def test_clock_issues_follow_the_latest_delivery_without_clock_maps(spark):
     assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
 
 
-def test_current_drives_are_stored_by_ranges_of_ids(spark):
-    """Rows of one game travel and are stored together, each file with its own ids."""
+def test_a_stored_frame_is_computed_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def noted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    assert store(spark, spark.range(10).mapInArrow(noted, "id long").groupBy("id").count(), "computed_once").count() == 10
+    assert seen.value == 10
+
+
+def test_current_drives_are_stored_by_ranges_of_ids(spark, tmp_path):
+    """Rows of one game travel and are stored together, each file with its own ids. The drives are made up."""
     from fieldhouse.plans import drives
 
+    clock = F.create_map(F.lit("minutes"), F.col("id") % 15, F.lit("seconds"), F.lit(None).cast("long"))
+    own = {"drive_id": F.format_string("4%05d", F.col("id") * 7919 % 500), "fetched_at": F.timestamp_seconds("id"), "yards": F.col("id"),
+           **dict.fromkeys(("start_time", "end_time", "elapsed"), clock)}
+    rows = spark.range(600).select(*(own.get(c, F.lit(None).cast("string")).alias(c) for c in drives.DRIVE_COLUMNS))
+    rows.write.parquet(f"{tmp_path}/drives.parquet")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        table = drives.drive_latest_version(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
+        table = drives.drive_latest_version(spark, str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r.yards for r in table.collect()) == list(range(100, 600))
     files = table.groupBy(F.input_file_name().alias("file")).agg(F.min("drive_id").alias("low"), F.max("drive_id").alias("high"))
     ranges = sorted((r.low, r.high) for r in files.collect())
     assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
