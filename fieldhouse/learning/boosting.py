@@ -177,14 +177,15 @@ def _less(block: tuple[np.ndarray, np.ndarray], trees: list) -> tuple[np.ndarray
 def _level_splits(rest: RDD | list, features: np.ndarray, cuts: np.ndarray, shape: tuple[int, int, int], penalty: float) -> list[np.ndarray]:
     """The best splits of the next level's nodes, as ``best_splits`` gives them."""
     nodes, width, bins = shape
-    size = int(np.prod(shape))
 
     def tables(blocks):
-        total = np.zeros((2, size))
+        total = np.zeros((2, nodes, width, bins))
         for codes, residual in blocks:
-            cell = ((node_of(codes, features, cuts)[:, None] * width + np.arange(width)) * bins + codes).ravel()
-            total[0] += np.bincount(cell, minlength=size)
-            total[1] += np.bincount(cell, np.repeat(residual, width), size)
+            first = node_of(codes, features, cuts) * bins
+            for feature, column in enumerate(codes.T):  # one at a time: small arrays stay in the processor's cache
+                cell = first + column
+                for table, weights in zip(total, (None, residual)):
+                    table[:, feature] += np.bincount(cell, weights, nodes * bins).reshape(nodes, bins)
         yield from enumerate(total.reshape(2, nodes, 1, width, bins).swapaxes(0, 1))
 
     if isinstance(rest, list):

@@ -85,11 +85,8 @@ class Scaler:
 
 def fit_scaler(train: DataFrame, names: tuple[str, ...]) -> Scaler:
     """Means and population deviations (0 replaced by 1) in one aggregation."""
-    aggs = []
-    for i in range(len(names)):
-        x = F.col(FEATURES)[i]
-        aggs += [F.avg(x).alias(f"m{i}"), F.stddev_pop(x).alias(f"s{i}")]
-    row = train.agg(*aggs).first()
-    mean = np.array([row[f"m{i}"] if row[f"m{i}"] is not None else 0.0 for i in range(len(names))])
-    sd = np.array([row[f"s{i}"] if row[f"s{i}"] is not None else 0.0 for i in range(len(names))])
+    values = train.select(F.posexplode(FEATURES).alias("feature", "x")).groupBy("feature")
+    mean, sd = np.zeros(len(names)), np.zeros(len(names))
+    for row in values.agg(F.avg("x").alias("mean"), F.stddev_pop("x").alias("sd")).collect():
+        mean[row["feature"]], sd[row["feature"]] = row["mean"] or 0.0, row["sd"] or 0.0
     return Scaler(tuple(names), mean, np.where(sd > 0, sd, 1.0))

@@ -86,44 +86,46 @@ def grown(codes: np.ndarray, labels: np.ndarray, times: np.ndarray, depth: float
     or until it is as deep as it may be.
 
     Level by level, each feature keeps the rows in order of node and bin, so that
-    running sums give the error of every cut.
+    running sums give the error of every cut. Features come one after the other,
+    which keeps the arrays small enough for the processor's cache.
     """
     by_feature = np.ascontiguousarray(codes.T)
-    order = np.argsort(by_feature, axis=1, kind="stable").astype(np.int32)
+    order = [np.argsort(values, kind="stable").astype(np.int32) for values in by_feature]
     centred = (labels - labels.mean()) * times
     squares = (labels - labels.mean()) * centred
+    both = times + 1j * centred  # one running sum for the two
     found, starts, first = [], np.zeros(1, np.int64), 1
     while len(starts):
-        rows, sizes = order.shape[1], np.diff(np.append(starts, order.shape[1]))
-        node, own = np.repeat(np.arange(len(starts)), sizes), order[0]
+        own, sizes = order[0], np.diff(np.append(starts, len(order[0])))
+        node = np.repeat(np.arange(len(starts)), sizes)
         low, high = (f.reduceat(labels[own], starts) for f in (np.minimum, np.maximum))
         n, total = (np.add.reduceat(x[own], starts) for x in (times.astype(float), centred))
         mean = np.clip(np.add.reduceat((labels * times)[own], starts) / n, low, high)
-        bins = np.take_along_axis(by_feature, order, axis=1)
-        left, left_sum = np.cumsum(times[order], axis=1, dtype=float), np.cumsum(centred[order], axis=1)
-        left -= (np.cumsum(n) - n)[node]
-        left_sum -= (np.cumsum(total) - total)[node]
-        right = n[node] - left
-        cut = np.zeros(bins.shape, bool)
-        cut[:, :-1] = (bins[:, 1:] != bins[:, :-1]) & (node[1:] == node[:-1])
-        gain = np.full(bins.shape, -1.0)
-        np.divide(left_sum ** 2, left, out=gain, where=cut)
-        gain += np.divide((total[node] - left_sum) ** 2, right, out=np.zeros(bins.shape), where=cut)
-        best = np.maximum.reduceat(gain, starts, axis=1)
+        before, before_sum, within = np.cumsum(n) - n, np.cumsum(total) - total, node[1:] == node[:-1]
+        gain, best = np.full((len(order), len(node)), -1.0), np.empty((len(order), len(starts)))
+        for feature, (values, own) in enumerate(zip(by_feature, order)):
+            bins = values[own]
+            cut = np.flatnonzero((bins[1:] != bins[:-1]) & within)
+            at = node[cut]
+            sums = np.cumsum(both[own])[cut]
+            left, left_sum = sums.real - before[at], sums.imag - before_sum[at]
+            gain[feature, cut] = left_sum ** 2 / left + (total[at] - left_sum) ** 2 / (n[at] - left)
+            best[feature] = np.maximum.reduceat(gain[feature], starts)
         # Of cuts that are equally good but for rounding, the first one counts.
-        least = best.max(axis=0) - 1e-9 * np.add.reduceat(squares[own], starts)
+        least = best.max(axis=0) - 1e-9 * np.add.reduceat(squares[order[0]], starts)
         feature = (best >= least).argmax(axis=0)
         splits = (best.max(axis=0) >= 0) & (low < high) & (len(found) < depth)
-        hits = np.flatnonzero(gain[feature[node], np.arange(rows)] >= np.maximum(least, 0)[node])
-        first_hit = np.searchsorted(node[hits], np.arange(len(starts)))
-        cuts = np.where(splits, bins[feature, np.append(hits, 0)[first_hit]], 0)
-        children = np.where(splits, first + 2 * (np.cumsum(splits) - 1), 0)
+        hits = np.flatnonzero(gain[feature[node], np.arange(len(node))] >= np.maximum(least, 0)[node])
+        hit = np.append(hits, 0)[np.searchsorted(node[hits], np.flatnonzero(splits))]
+        cuts, children = np.zeros(len(starts), np.int64), np.where(splits, first + 2 * (np.cumsum(splits) - 1), 0)
+        cuts[splits] = [by_feature[f, order[f][i]] for f, i in zip(feature[splits], hit)]
         found.append((np.where(splits, feature, -1), cuts, children, mean))
         # Rows of nodes that split go on, ordered by their new nodes.
-        order, node, own = order[:, splits[node]], node[splits[node]], own[splits[node]]
+        goes_on = splits[node]
+        own, node = order[0][goes_on], node[goes_on]
         place = np.zeros(len(labels), np.uint16)
         place[own] = children[node] - first + (by_feature[feature[node], own] > cuts[node])
-        order = np.take_along_axis(order, np.argsort(place[order], axis=1, kind="stable"), axis=1)
+        order = [own[np.argsort(place[own], kind="stable")] for own in (own[goes_on] for own in order)]
         starts = np.flatnonzero(np.diff(place[order[0]].astype(np.int64), prepend=-1))
         first += 2 * int(splits.sum())
     return Nodes(*(np.concatenate(part) for part in zip(*found)))

@@ -35,8 +35,9 @@ OUTPUT_KEYS = ("year", "school", "conference", config.LABEL)
 # Used when no candidate has a defined test R2 (for example a one-row test split).
 FALLBACK_MODEL = "Linear Regression"
 # Candidates fitted side by side. Their rows are stored in parts that can go to
-# disk, so an executor's memory follows its tasks and not the number of fits.
-MAX_FIT_WORKERS = 4
+# disk, so an executor's memory follows its tasks and not the number of fits. All
+# start at once, since boosting keeps few cores busy while the forest needs many.
+MAX_FIT_WORKERS = 8
 
 
 class ModelingRun:

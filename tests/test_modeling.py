@@ -2,6 +2,8 @@
 split and scaling, and the laws that tie leaderboard, winner, validation
 and stored predictions together."""
 
+import threading
+
 import numpy as np
 import pytest
 
@@ -167,3 +169,15 @@ def test_feature_importance_follows_the_winner(spark):
     assert len({r.feature for r in found}) == 44 and {r.model for r in found} == {best.model}
     assert [r.base_mse for r in found] == pytest.approx([best.mse] * 44)
     assert all(r.importance == r.without_mse - r.base_mse for r in found) and any(r.importance > 0 for r in found)
+
+
+def test_all_candidates_are_fitted_side_by_side():
+    together = threading.Barrier(len(MODEL_NAMES), timeout=10)
+
+    class Run(modeling.ModelingRun):
+        train_z = models = None
+
+        def fitted(self, name):
+            together.wait()  # fails unless every fit has begun
+
+    Run(None, "").fit_all()
